@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.sessions import sessionize
-from shopflow.plans import audits, facts, kpis
+from shopflow.plans import audits, checks, facts, kpis
 from shopflow.plans.models import ShopModels
 from shopflow.sources.raw import RAW_SCHEMAS, read_raw
 from shopflow.sources.sample import sample_rows
@@ -244,3 +244,42 @@ def sample_session_starts(spark: SparkSession, root: str, n: int = 100, seed: in
     raw = read_raw(spark, root, "web_events")
     where = F.col("user_id").isNotNull() & (F.col("sequence_number") == 1)
     return sample_rows(raw, n, seed, key="id", where=where).select(*RAW_SCHEMAS["web_events"].names)
+
+
+# data checks
+_STAGING = {
+    "stg_users", "stg_products", "stg_orders", "stg_distribution_centers",
+    "stg_events", "stg_order_items", "stg_inventory_items",
+}
+
+
+def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_not_null(_m(spark, root), _STAGING)
+
+
+def dq_unique(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_unique(_m(spark, root))
+
+
+def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_accepted_values(_m(spark, root))
+
+
+def dq_relationships(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_relationships(_m(spark, root))
+
+
+def dq_expression_is_true(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_expression_is_true(_m(spark, root))
+
+
+def dq_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_unique_combination(_m(spark, root))
+
+
+def dq_order_item_count(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_order_item_count(_m(spark, root))
+
+
+def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
+    return checks.dq_suite_report(_m(spark, root))
