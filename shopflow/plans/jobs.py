@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.sessions import sessionize
-from shopflow.plans import audits, checks, facts, kpis
+from shopflow.plans import audits, build, checks, facts, kpis
 from shopflow.plans.models import ShopModels
 from shopflow.sources.raw import RAW_SCHEMAS, read_raw
 from shopflow.sources.sample import sample_rows
+from shopflow.session import job_folder
 
 
 def _m(spark: SparkSession, root: str) -> ShopModels:
@@ -283,3 +284,21 @@ def dq_order_item_count(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.dq_suite_report(_m(spark, root))
+
+
+# stored builds
+def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
+    """Full build of the ten marts into a new warehouse folder under the checkpoint root."""
+    return build.build_star_schema(_m(spark, root), job_folder(spark, "star_schema"))
+
+
+def table_materialize(spark: SparkSession, root: str) -> DataFrame:
+    """``fct_orders`` written as a stored table partitioned by order month, read back."""
+    orders = _m(spark, root).fct_orders
+    month = (F.col("created_date_key") / 100).cast("int")
+    return build.materialize_table(orders, f"{job_folder(spark, 'tables')}/fct_orders", {"order_month": month})
+
+
+def view_materialize(spark: SparkSession, root: str) -> DataFrame:
+    """Staging and parsed-event models as named views, with each view's row count."""
+    return build.view_row_counts(_m(spark, root))

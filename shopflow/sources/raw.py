@@ -121,11 +121,19 @@ def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv") -> None:
 class RawTables:
     """Lazy access to the seven raw tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fmt: str = "parquet",
+        overrides: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.fmt = fmt
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = {
+            name: conform(df, RAW_SCHEMAS[name], name) for name, df in (overrides or {}).items()
+        }
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
