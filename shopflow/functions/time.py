@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 _ORIGIN = "0001-01-01 00:00:00"
 
 # Accepted text form of a timestamp: date, time, optional fraction of up to
-# six digits, optional UTC offset (+09, +0900, +09:00, Z).
-_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}(:?\d{2})?)?$"
+# six digits, optional UTC offset (+09, +0900, +09:00, Z).  Group 1 is the
+# local date-time, group 2 the offset.
+_TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 
 def _origin() -> Column:
@@ -65,21 +66,20 @@ def parse_utc_timestamp(text: Column, what: str = "timestamp") -> Column:
 
     A trailing offset (``+09`` for the shop's local-time rows) marks local
     time; the offset is subtracted to get UTC.  Text without an offset is
-    already UTC.  Microseconds are kept.  NULL stays NULL.
+    already UTC.  Microseconds are kept.  NULL stays NULL.  One regular
+    expression validates and splits the text; the rest is string slicing.
     """
-    trimmed = text
-    body = F.regexp_extract(trimmed, _TIMESTAMP_TEXT, 1)
-    zone = F.regexp_extract(trimmed, _TIMESTAMP_TEXT, 3)
-    local = F.to_timestamp_ntz(F.regexp_replace(body, "T", " "))
+    body = F.regexp_extract(text, _TIMESTAMP_TEXT, 1)
+    zone = F.substring(text, F.length(body) + 1, F.lit(6))
+    local = body.try_cast("timestamp_ntz")
+    digits = F.regexp_replace(zone, ":", "")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(zone, "[^0-9]", "")
-    hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(0)
-    minutes = F.when(F.length(digits) == 4, F.substring(digits, 3, 2).cast("int")).otherwise(0)
-    offset_minutes = sign * (hours * 60 + minutes)
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
-    valid = F.regexp_like(trimmed, F.lit(_TIMESTAMP_TEXT)) & local.isNotNull()
+    hours = F.substring(digits, 2, 2).cast("int")
+    minutes = F.when(F.length(digits) == 5, F.substring(digits, 4, 2).cast("int")).otherwise(F.lit(0))
+    shifted = F.timestamp_add("MINUTE", -sign * (hours * 60 + minutes), local)
+    utc = F.when((zone == "") | (zone == "Z"), local).otherwise(shifted)
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(valid, utc)
+        .when(local.isNotNull(), utc)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)).cast("timestamp_ntz"))
     )

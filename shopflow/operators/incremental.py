@@ -32,7 +32,8 @@ def after_high_water_mark(
     return rows.where(F.col(ts) > high)
 
 
-def _same_columns(state: DataFrame, delta: DataFrame) -> None:
+def require_same_columns(state: DataFrame, delta: DataFrame) -> None:
+    """Raise ``ValueError`` unless both frames have the same column names and types."""
     left = {(f.name, f.dataType.simpleString()) for f in state.schema.fields}
     right = {(f.name, f.dataType.simpleString()) for f in delta.schema.fields}
     if left != right:
@@ -54,7 +55,7 @@ def merge_upsert(state: DataFrame, delta: DataFrame, keys: Sequence[str], update
     Planned as a union and one aggregation on the key, which shuffles each
     side once and needs no join.
     """
-    _same_columns(state, delta)
+    require_same_columns(state, delta)
     tag = "__from_delta"
     columns = [f.name for f in state.schema.fields]
     both = state.select(*columns, F.lit(0).alias(tag)).unionByName(delta.select(*columns, F.lit(1).alias(tag)))

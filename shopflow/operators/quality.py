@@ -26,23 +26,26 @@ def not_null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFr
     return counts.select(F.lit(model).alias("model"), _stack(columns, "column_name", "failures"))
 
 
-def duplicate_values(specs: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+def _stack_columns(df: DataFrame, model: str, columns: Sequence[str], cast: str) -> DataFrame:
+    """One row per (input row, column): ``(model, column_name, value)`` with NULLs dropped."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS {cast})" for c in columns)
+    return df.select(
+        F.lit(model).alias("model"),
+        F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, value)"),
+    ).where(F.col("value").isNotNull())
+
+
+def duplicate_values(specs: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for non-NULL values seen more than once.
 
-    ``specs`` holds ``(model, df, column)``; all checks share one aggregation
-    (map-side partial counts keep a hot value cheap).
+    ``specs`` holds ``(model, df, columns)``: each model is read once, its
+    columns stacked into ``(column_name, value)`` rows, and all checks share
+    one aggregation (map-side partial counts keep a hot value cheap).
     """
-    parts = [
-        df.select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("value"),
-        ).where(F.col("value").isNotNull())
-        for model, df, column in specs
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+    union = None
+    for model, df, columns in specs:
+        part = _stack_columns(df, model, columns, "STRING")
+        union = part if union is None else union.unionByName(part)
     return (
         union.groupBy("model", "column_name", "value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
@@ -68,42 +71,43 @@ def accepted_values(specs: Sequence[tuple[str, DataFrame, str, Sequence]]) -> Da
 
 def orphan_counts(
     spark: SparkSession,
-    children: Sequence[tuple[str, DataFrame, str]],
-    parent: DataFrame,
-    parent_key: str,
-    parent_name: str,
+    children: Sequence[tuple[str, DataFrame, Sequence[tuple[str, str]]]],
+    parents: Mapping[str, tuple[DataFrame, str]],
 ) -> DataFrame:
     """``(model, column_name, parent, failures)``: child rows whose non-NULL key has no parent.
 
-    Children are first counted per key (partial aggregation collapses hot
-    keys such as the unknown member), then anti-joined once against the
-    parent's keys; every declared check gets a row, zero included.
+    ``children`` holds ``(model, df, [(column, parent), ...])`` and ``parents``
+    maps a parent name to ``(df, key column)``.  Each child is read once and
+    counted per key (partial aggregation collapses hot keys such as the
+    unknown member); all checks then share one anti join on
+    ``(parent, key)`` against the union of parent keys.  Every declared
+    check gets a row, zero included.
     """
-    parts = [
-        df.where(F.col(column).isNotNull()).select(
+    union = None
+    for model, df, fks in children:
+        pairs = ", ".join(f"'{c}', '{p}', CAST(`{c}` AS BIGINT)" for c, p in fks)
+        part = df.select(
             F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("long").alias("__key"),
-        )
-        for model, df, column in children
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    per_key = union.groupBy("model", "column_name", "__key").agg(F.count(F.lit(1)).alias("__n"))
-    keys = parent.select(F.col(parent_key).cast("long").alias("__key")).distinct()
+            F.expr(f"stack({len(fks)}, {pairs}) AS (column_name, parent, __key)"),
+        ).where(F.col("__key").isNotNull())
+        union = part if union is None else union.unionByName(part)
+    per_key = union.groupBy("model", "column_name", "parent", "__key").agg(F.count(F.lit(1)).alias("__n"))
+    keys = None
+    for name, (df, key) in parents.items():
+        part = df.select(F.lit(name).alias("parent"), F.col(key).cast("long").alias("__key"))
+        keys = part if keys is None else keys.unionByName(part)
     orphans = (
-        per_key.join(keys, "__key", "left_anti")
-        .groupBy("model", "column_name")
+        per_key.join(keys.distinct(), ["parent", "__key"], "left_anti")
+        .groupBy("model", "column_name", "parent")
         .agg(F.sum("__n").alias("__failures"))
     )
     declared = spark.createDataFrame(
-        [(m, c) for m, _, c in children], "model string, column_name string"
+        [(m, c, p) for m, _, fks in children for c, p in fks], "model string, column_name string, parent string"
     )
-    return declared.join(orphans, ["model", "column_name"], "left").select(
+    return declared.join(orphans, ["model", "column_name", "parent"], "left").select(
         "model",
         "column_name",
-        F.lit(parent_name).alias("parent"),
+        "parent",
         F.coalesce(F.col("__failures"), F.lit(0)).cast("long").alias("failures"),
     )
 

@@ -13,7 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.operators.incremental import after_high_water_mark, first_last_seen, merge_upsert
+from shopflow.operators.incremental import (
+    after_high_water_mark,
+    first_last_seen,
+    merge_upsert,
+    require_same_columns,
+)
 from shopflow.plans import dims, facts, intermediate
 from shopflow.plans.models import ShopModels
 from shopflow.sources.tables import latest_version, read_table, register_views, write_table
@@ -42,6 +47,7 @@ def refresh_user_state(m: ShopModels, state_root: str) -> None:
             write_table(first_last_seen(rows, "user_id", "created_at"), path)
             continue
         state = read_table(m.spark, path)
+        require_same_columns(state, first_last_seen(rows, "user_id", "created_at"))
         fresh = after_high_water_mark(rows.where(F.col("user_id").isNotNull()), state, "created_at")
         delta = first_last_seen(fresh, "user_id", "created_at")
         write_table(merge_upsert(state, delta, ["user_id"], ["last_seen_at"]), path)

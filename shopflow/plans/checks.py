@@ -199,8 +199,10 @@ def dq_not_null(m: ShopModels, models: set[str] | None = None) -> DataFrame:
 
 def dq_unique(m: ShopModels, models: set[str] | None = None) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for repeated values of declared unique columns."""
-    specs = [(c.model, m.model(c.model), c.column) for c in _of("unique", models)]
-    return duplicate_values(specs)
+    by_model: dict[str, list[str]] = defaultdict(list)
+    for c in _of("unique", models):
+        by_model[c.model].append(c.column)
+    return duplicate_values([(model, m.model(model), cols) for model, cols in by_model.items()])
 
 
 def dq_accepted_values(m: ShopModels) -> DataFrame:
@@ -211,20 +213,11 @@ def dq_accepted_values(m: ShopModels) -> DataFrame:
 
 def dq_relationships(m: ShopModels) -> DataFrame:
     """``(model, column_name, parent, failures)`` for each declared foreign key (19 rows)."""
-    by_parent: dict[str, list[Check]] = defaultdict(list)
+    by_model: dict[str, list[tuple[str, str]]] = defaultdict(list)
     for c in _of("relationships"):
-        by_parent[c.arg].append(c)
-    out = None
-    for parent, checks in by_parent.items():
-        parent_df = m.model(parent)
-        if parent == "dim_date":
-            # The calendar holds a few thousand days whatever the data volume.
-            parent_df = F.broadcast(parent_df)
-        part = orphan_counts(
-            m.spark, [(c.model, m.model(c.model), c.column) for c in checks], parent_df, PARENT_KEYS[parent], parent
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        by_model[c.model].append((c.column, c.arg))
+    parents = {name: (m.model(name), key) for name, key in PARENT_KEYS.items()}
+    return orphan_counts(m.spark, [(model, m.model(model), fks) for model, fks in by_model.items()], parents)
 
 
 def dq_expression_is_true(m: ShopModels) -> DataFrame:

@@ -23,13 +23,21 @@ def int_events_uri_parsed(events: DataFrame) -> DataFrame:
     """
     uri = F.col("uri")
     others = [c for c in events.columns if c != "user_id"]
+    # Each pattern starts with a fixed prefix, so the regex runs only on URIs
+    # that carry it; every other URI gives '' (and NULL stays NULL) as the
+    # anchored pattern would.
+    empty = F.when(uri.isNotNull(), F.lit(""))
+
+    def field(prefix: str, pattern: str, group: int):
+        return F.when(uri.startswith(prefix), F.regexp_extract(uri, pattern, group)).otherwise(empty)
+
     return events.select(
         *others,
         F.coalesce(F.col("user_id"), F.lit(UNKNOWN_USER).cast("long")).alias("user_id"),
-        F.regexp_extract(uri, PRODUCT_URI, 1).alias("viewed_product_id"),
-        F.regexp_extract(uri, DEPARTMENT_URI, 1).alias("viewed_department_gender"),
-        F.regexp_extract(uri, DEPARTMENT_URI, 2).alias("viewed_category"),
-        F.regexp_extract(uri, DEPARTMENT_URI, 3).alias("viewed_brand"),
+        field("/product/", PRODUCT_URI, 1).alias("viewed_product_id"),
+        field("/department/", DEPARTMENT_URI, 1).alias("viewed_department_gender"),
+        field("/department/", DEPARTMENT_URI, 2).alias("viewed_category"),
+        field("/department/", DEPARTMENT_URI, 3).alias("viewed_brand"),
     )
 
 

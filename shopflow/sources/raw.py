@@ -57,8 +57,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# CSV options that make write-then-read an exact round trip: RFC 4180 quoting,
-# white space kept, empty text distinct from NULL.
+# CSV options for raw exports: RFC 4180 quoting, white space kept.  By the
+# exporter's convention an empty field is NULL, so empty text cannot be told
+# from NULL; pass ``null_value`` (for example "\\N") to the read and write
+# helpers where empty text must survive a round trip.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -67,7 +69,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -83,14 +84,16 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     )
 
 
-def read_raw_folder(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_folder(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", null_value: str = ""
+) -> DataFrame:
     """Read one raw table stored at ``path`` (a file or a folder of part files)."""
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
         # Every field arrives as text; strict casts type it.
-        df = spark.read.options(**CSV_OPTIONS).csv(path)
+        df = spark.read.options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
     else:
         raise ValueError(f"unsupported raw format: {fmt}")
     return conform(df, schema, table)
@@ -101,7 +104,7 @@ def read_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -
     return read_raw_folder(spark, f"{root.rstrip('/')}/{table}.{fmt}", table, fmt)
 
 
-def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv") -> None:
+def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv", null_value: str = "") -> None:
     """Append a batch of raw rows to a raw table folder.
 
     Columns are written by name in the exporter's order.  Spark's append mode
@@ -111,7 +114,7 @@ def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv") -> None:
     batch = conform(df, RAW_SCHEMAS[table], table)
     writer = batch.write.mode("append")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
