@@ -66,9 +66,16 @@ def parse_utc_timestamp(text: Column, what: str = "timestamp") -> Column:
 
     A trailing offset (``+09`` for the shop's local-time rows) marks local
     time; the offset is subtracted to get UTC.  Text without an offset is
-    already UTC.  Microseconds are kept.  NULL stays NULL.  One regular
-    expression validates and splits the text; the rest is string slicing.
+    already UTC.  Microseconds are kept.  NULL stays NULL.
+
+    Plain UTC text (nearly every row) is cast directly after a cheap shape
+    check; only text with an offset goes through the regular expression.
     """
+    tail = F.substring(text, 20, 20)  # optional fraction and offset
+    has_offset = (F.instr(tail, "+") > 0) | (F.instr(tail, "-") > 0) | (F.instr(tail, "Z") > 0)
+    shaped = (F.length(text) >= 19) & (F.length(text) <= 26) & F.substring(text, 11, 1).isin(" ", "T")
+    plain = text.try_cast("timestamp_ntz")
+
     body = F.regexp_extract(text, _TIMESTAMP_TEXT, 1)
     zone = F.substring(text, F.length(body) + 1, F.lit(6))
     local = body.try_cast("timestamp_ntz")
@@ -76,10 +83,13 @@ def parse_utc_timestamp(text: Column, what: str = "timestamp") -> Column:
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(digits, 2, 2).cast("int")
     minutes = F.when(F.length(digits) == 5, F.substring(digits, 4, 2).cast("int")).otherwise(F.lit(0))
-    shifted = F.timestamp_add("MINUTE", -sign * (hours * 60 + minutes), local)
-    utc = F.when((zone == "") | (zone == "Z"), local).otherwise(shifted)
+    shifted = F.when(zone == "Z", local).otherwise(F.timestamp_add("MINUTE", -sign * (hours * 60 + minutes), local))
+    offset_ok = (body != "") & local.isNotNull()
+
+    failure = F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)).cast("timestamp_ntz")
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(local.isNotNull(), utc)
-        .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)).cast("timestamp_ntz"))
+        .when(~has_offset, F.when(shaped & plain.isNotNull(), plain).otherwise(failure))
+        .when(offset_ok, shifted)
+        .otherwise(failure)
     )

@@ -40,18 +40,23 @@ def refresh_user_state(m: ShopModels, state_root: str) -> None:
     or before the mark are not picked up.  A state whose columns differ from
     the new rows fails the run.  Re-running on the same input changes nothing.
     """
-    sources = {EVENTS_STATE: m.stg_events, ORDERS_STATE: m.stg_orders}
-    for name, rows in sources.items():
+    def refresh(item) -> None:
+        name, rows = item
         path = _path(state_root, name)
         if latest_version(m.spark, path) is None:
             write_table(first_last_seen(rows, "user_id", "created_at"), path)
-            continue
+            return
         state = read_table(m.spark, path)
         require_same_columns(state, first_last_seen(rows, "user_id", "created_at"))
         fresh = after_high_water_mark(rows.where(F.col("user_id").isNotNull()), state, "created_at")
         delta = first_last_seen(fresh, "user_id", "created_at")
         write_table(merge_upsert(state, delta, ["user_id"], ["last_seen_at"]), path)
 
+    sources = {EVENTS_STATE: m.stg_events, ORDERS_STATE: m.stg_orders}
+    # The two states are independent Spark jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(refresh, sources.items()))
+
 
 def dim_users_from_state(m: ShopModels, state_root: str) -> DataFrame:
     """``dim_users`` rebuilt from staged users and the stored inferred-user states."""
@@ -59,7 +64,7 @@ def dim_users_from_state(m: ShopModels, state_root: str) -> DataFrame:
     return dims.dim_users(m.stg_users, *seen)
 
 
-def build_star_schema(m: ShopModels, warehouse: str, parallelism: int = 4) -> DataFrame:
+def build_star_schema(m: ShopModels, warehouse: str, parallelism: int = 10) -> DataFrame:
     """Stage the raw tables, persist the inferred-user state and write the ten marts.
 
     Parsed click events feed three facts, so they are written once to a work
@@ -120,3 +125,19 @@ def view_row_counts(m: ShopModels, names: tuple[str, ...] = ShopModels.STAGING_V
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def materialize_models(m: ShopModels, folder: str, names, parallelism: int = 10) -> ShopModels:
+    """Write the named models once, side by side, and return a model graph whose
+    properties read the stored copies (other models stay lazy)."""
+    spark = m.spark
+
+    def store(name: str):
+        return name, write_table(m.model(name), _path(folder, name))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        stored = dict(pool.map(store, names))
+    frozen = ShopModels(m.raw, m.calendar_end)
+    for name, version in stored.items():
+        frozen.__dict__[name] = spark.read.parquet(version)
+    return frozen

@@ -283,7 +283,10 @@ def dq_order_item_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
-    return checks.dq_suite_report(_m(spark, root))
+    """All declared checks over models built once and stored, as after a build."""
+    m = _m(spark, root)
+    stored = build.materialize_models(m, job_folder(spark, "checked_models"), checks.CHECKED_MODELS)
+    return checks.dq_suite_report(stored)
 
 
 # stored builds
