@@ -173,9 +173,6 @@ CHECKS: list[Check] = [
 # The one hand-written check: declared item count against the line fact.
 ORDER_ITEM_COUNT_CHECK = "assert_fct_orders_num_of_item_matches_items"
 
-# Every model a declared check reads, in build order.
-CHECKED_MODELS = tuple(dict.fromkeys(c.model for c in CHECKS))
-
 PARENT_KEYS = {
     "dim_users": "user_id",
     "dim_products": "product_id",

@@ -283,9 +283,10 @@ def dq_order_item_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
-    """All declared checks over models built once and stored, as after a build."""
+    """All declared checks, with the marts built once and stored first, as after a
+    build; staging and intermediate models stay lazy views of the raw tables."""
     m = _m(spark, root)
-    stored = build.materialize_models(m, job_folder(spark, "checked_models"), checks.CHECKED_MODELS)
+    stored = build.materialize_models(m, job_folder(spark, "checked_marts"), ShopModels.MARTS)
     return checks.dq_suite_report(stored)
 
 
