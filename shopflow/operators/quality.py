@@ -96,8 +96,13 @@ def orphan_counts(
     for name, (df, key) in parents.items():
         part = df.select(F.lit(name).alias("parent"), F.col(key).cast("long").alias("__key"))
         keys = part if keys is None else keys.unionByName(part)
+    # A left join with a NULL test rather than an anti join: the optimizer
+    # would push an anti join below the union into every child branch and
+    # rebuild the parent keys once per child.
+    known = keys.distinct().withColumn("__known", F.lit(True))
     orphans = (
-        per_key.join(keys.distinct(), ["parent", "__key"], "left_anti")
+        per_key.join(known, ["parent", "__key"], "left")
+        .where(F.col("__known").isNull())
         .groupBy("model", "column_name", "parent")
         .agg(F.sum("__n").alias("__failures"))
     )
