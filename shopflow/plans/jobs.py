@@ -106,6 +106,11 @@ def kpi_gmv(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     return kpis.kpi_gmv(_m(spark, root).fct_order_items, grain)
 
 
+def kpi_gmv_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Gross merchandise value per ISO week (``YYYY-Www``)."""
+    return kpis.kpi_gmv(_m(spark, root).fct_order_items, "week")
+
+
 def kpi_aov(spark: SparkSession, root: str) -> DataFrame:
     return kpis.kpi_aov(_m(spark, root).fct_orders)
 
@@ -154,6 +159,10 @@ def kpi_inventory_ageing(spark: SparkSession, root: str) -> DataFrame:
     return kpis.kpi_inventory_ageing(m.fct_inventory_items, m.dim_products)
 
 
+def kpi_inventory_ageing_bands(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.kpi_inventory_ageing_bands(_m(spark, root).fct_inventory_items)
+
+
 def kpi_inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
     return kpis.kpi_inventory_turnover(_m(spark, root).stg_inventory_items)
 

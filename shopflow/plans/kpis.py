@@ -283,6 +283,33 @@ def kpi_inventory_ageing(inventory: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+# Days-in-stock bands for the ageing report: (label, lowest day, highest day).
+AGE_BANDS = [("0-30", None, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("over 180", 181, None)]
+
+
+def kpi_inventory_ageing_bands(inventory: DataFrame) -> DataFrame:
+    """Unsold units and their cost per distribution centre and days-in-stock band.
+
+    Bands are 0-30, 31-90, 91-180 and over 180 days; a negative age (a unit
+    received after its recorded sale cannot be unsold, so this only guards
+    bad data) falls in the first band.
+    """
+    days = F.col("days_in_stock")
+    band = None
+    for label, low, high in AGE_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return (
+        inventory.where(~F.col("is_sold"))
+        .groupBy("product_distribution_center_id", band.alias("age_band"))
+        .agg(F.count(F.lit(1)).alias("unsold_units"), F.sum("inventory_item_cost").alias("unsold_cost"))
+    )
+
+
 def kpi_inventory_turnover(inventory: DataFrame) -> DataFrame:
     """Per calendar year: cost of units sold over the mean of opening and closing stock cost.
 
