@@ -46,7 +46,11 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 
 
 def dim_users(stg_users: DataFrame, *seen: DataFrame) -> DataFrame:
-    """Registered users, inferred members referenced in ``seen`` tables, and unknown -1."""
+    """Registered users, inferred members referenced in ``seen`` tables, and unknown -1.
+
+    ``seen`` are tables with a ``user_id`` column: the stored inferred-user
+    states, or on a full build any tables whose non-NULL user ids they hold.
+    """
     registered = stg_users.select(
         "user_id", "email_domain", "country", "traffic_source", "created_at",
         F.lit("registered").alias("user_type"),

@@ -76,7 +76,10 @@ class ShopModels:
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return dims.dim_users(self.stg_users, self.int_users_inferred_in_events, self.int_users_inferred_in_orders)
+        # On a full build the inferred-user tables hold exactly the non-NULL
+        # user ids of staged events and orders; reading those ids directly
+        # lets one aggregation decide membership.
+        return dims.dim_users(self.stg_users, self.stg_events.select("user_id"), self.stg_orders.select("user_id"))
 
     @cached_property
     def dim_products(self) -> DataFrame:
