@@ -1,4 +1,5 @@
-"""Command-line runner: ``spark-submit -m shopflow <job> <raw folder> <output folder>``.
+"""Command-line runner: ``python -m shopflow <job> <raw folder> <output folder>``
+(or ``spark-submit --py-files shopflow.zip shopflow/__main__.py ...`` on a cluster).
 
 Runs one job from ``shopflow.plans.jobs`` over the raw tables and writes its
 result as a new version of a Parquet table in the output folder, or prints
