@@ -55,7 +55,13 @@ def fct_orders(orders: DataFrame, items: DataFrame, inventory: DataFrame) -> Dat
 
 def fct_order_items(orders: DataFrame, items: DataFrame, inventory: DataFrame) -> DataFrame:
     """Order lines driven by orders: an order without lines keeps one placeholder row,
-    a line without an order disappears; unit cost and centre come from the sold unit."""
+    a line without an order disappears; unit cost and centre come from the sold unit.
+
+    Lines are joined to their units first and orders to the result, which
+    gives the same rows as joining orders to lines and then to units, but
+    keeps the placeholder rows of orders without lines (whose unit id is
+    NULL) out of the unit join, where they would all hash to one partition.
+    """
     o = orders.select("order_id", "user_id")
     lines = items.select(
         "order_item_id", "order_id", "product_id",
@@ -63,7 +69,8 @@ def fct_order_items(orders: DataFrame, items: DataFrame, inventory: DataFrame) -
         "created_at", "shipped_at", "delivered_at", "sale_price",
     )
     units = inventory.select("inventory_item_id", "product_distribution_center_id", "inventory_item_cost")
-    joined = o.join(lines, "order_id", "left").join(units, F.col("__unit") == units.inventory_item_id, "left")
+    sold = lines.join(units, F.col("__unit") == units.inventory_item_id, "left")
+    joined = o.join(sold, "order_id", "left")
     return joined.select(
         "order_item_id",
         "order_id",
