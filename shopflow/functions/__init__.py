@@ -10,14 +10,16 @@ from shopflow.functions.time import (
     year_month,
     year_month_day,
 )
-from shopflow.functions.columns import earliest_value, latest_value, strict_cast
+from shopflow.functions.columns import earliest_entry, earliest_value, latest_entry, latest_value, strict_cast
 
 __all__ = [
     "date_key",
+    "earliest_entry",
     "day_diff",
     "earliest_value",
     "epoch_seconds",
     "iso_week_label",
+    "latest_entry",
     "latest_value",
     "parse_utc_timestamp",
     "second_diff",

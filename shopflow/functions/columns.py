@@ -50,15 +50,26 @@ def _ordered(value: Column, ts: Column, *tiebreak: Column) -> Column:
     return F.when(value.isNotNull() & ts.isNotNull(), F.struct(ts, *tiebreak, value.alias("v")))
 
 
-def earliest_value(value: Column, ts: Column, *tiebreak: Column) -> Column:
-    """Aggregate: ``value`` of the earliest row where it is not NULL.
+def earliest_entry(value: Column, ts: Column, *tiebreak: Column) -> Column:
+    """Aggregate: ``struct(ts, *tiebreak, v)`` of the earliest row where ``value`` is not NULL.
 
     Ties on ``ts`` go to the smallest ``tiebreak`` columns.  Built on ``min``
-    of a struct, so it aggregates partially on the map side like any min.
+    of a struct, so it aggregates partially on the map side, and two partial
+    results merge with another ``min`` (as streaming state does).
     """
-    return F.min(_ordered(value, ts, *tiebreak)).getField("v")
+    return F.min(_ordered(value, ts, *tiebreak))
+
+
+def latest_entry(value: Column, ts: Column, *tiebreak: Column) -> Column:
+    """Aggregate: like :func:`earliest_entry` for the latest row (ties to the largest)."""
+    return F.max(_ordered(value, ts, *tiebreak))
+
+
+def earliest_value(value: Column, ts: Column, *tiebreak: Column) -> Column:
+    """Aggregate: ``value`` of the earliest row where it is not NULL."""
+    return earliest_entry(value, ts, *tiebreak).getField("v")
 
 
 def latest_value(value: Column, ts: Column, *tiebreak: Column) -> Column:
-    """Aggregate: ``value`` of the latest row where it is not NULL (ties to the largest)."""
-    return F.max(_ordered(value, ts, *tiebreak)).getField("v")
+    """Aggregate: ``value`` of the latest row where it is not NULL."""
+    return latest_entry(value, ts, *tiebreak).getField("v")

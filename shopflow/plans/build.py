@@ -19,7 +19,7 @@ from shopflow.operators.incremental import (
     merge_upsert,
     require_same_columns,
 )
-from shopflow.plans import dims, facts, intermediate
+from shopflow.plans import dims, facts
 from shopflow.plans.models import ShopModels
 from shopflow.sources.tables import latest_version, read_table, register_views, write_table
 

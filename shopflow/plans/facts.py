@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.columns import earliest_value, latest_value
+from shopflow.functions.columns import earliest_entry, latest_entry
 from shopflow.functions.time import date_key, day_diff, second_diff
 
 PAGE_TYPES = ["home", "department", "product"]
@@ -162,12 +162,10 @@ def session_partials(parsed: DataFrame) -> list:
         F.count_if(et == "cart").alias("__n_cart"),
         F.count_if(et == "purchase").alias("__n_purchase"),
         F.count_if(et == "cancel").alias("__n_cancel"),
-        F.min(F.when(F.col("uri").isNotNull(), F.struct(ts, seq, eid, F.col("uri").alias("v")))).alias("__landed"),
-        F.max(F.when(F.col("uri").isNotNull(), F.struct(ts, seq, eid, F.col("uri").alias("v")))).alias("__exited"),
-        F.min(F.when(F.col("traffic_source").isNotNull(),
-                     F.struct(ts, seq, eid, F.col("traffic_source").alias("v")))).alias("__source"),
-        F.min(F.when(F.col("browser_name").isNotNull(),
-                     F.struct(ts, seq, eid, F.col("browser_name").alias("v")))).alias("__browser"),
+        earliest_entry(F.col("uri"), ts, seq, eid).alias("__landed"),
+        latest_entry(F.col("uri"), ts, seq, eid).alias("__exited"),
+        earliest_entry(F.col("traffic_source"), ts, seq, eid).alias("__source"),
+        earliest_entry(F.col("browser_name"), ts, seq, eid).alias("__browser"),
     ]
 
 

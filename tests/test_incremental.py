@@ -3,12 +3,8 @@ lossless streaming form."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shopflow.plans.build import dim_users_from_state, refresh_user_state
-from shopflow.plans.models import ShopModels
-from shopflow.sources.raw import RawTables
-from tests.shop_rows import EVENTS, models, raw_tables
+from tests.shop_rows import EVENTS, models
 
 LATER = [
     (20, "s5", 2, 1, "14:00:00", "home", "/"),
