@@ -258,7 +258,7 @@ def dq_order_item_count(m: ShopModels) -> DataFrame:
 
 
 def dq_suite_report(m: ShopModels) -> DataFrame:
-    """Every declared check with its failing-row count: ``(model, check, column_name, failures)``.
+    """Every declared check with its failing-row count: ``(model, check, column_name, failures, passed)``.
 
     ``failures`` counts what each check reports: NULL rows, rows breaking a
     rule, orphan child rows, and distinct repeated or unaccepted values (or
@@ -323,4 +323,4 @@ def dq_suite_report(m: ShopModels) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.withColumn("passed", F.col("failures") == 0)

@@ -22,7 +22,9 @@ def _ratio(num, den):
 
 
 def _created_date(date_key_col: str):
-    return F.to_date(F.col(date_key_col).cast("string"), "yyyyMMdd")
+    """The calendar date of a ``yyyymmdd`` key, by arithmetic rather than text parsing."""
+    k = F.col(date_key_col)
+    return F.make_date((k / 10000).cast("int"), (k / 100 % 100).cast("int"), (k % 100).cast("int"))
 
 
 def _month_of_key(date_key_col: str):
