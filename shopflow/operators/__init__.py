@@ -1,7 +1,7 @@
 """Reusable DataFrame operators, parameterised by column names."""
 
 from shopflow.operators.dedup import latest_per_key
-from shopflow.operators.incremental import after_high_water_mark, first_last_seen, merge_upsert
+from shopflow.operators.incremental import after_high_water_mark, first_last_seen, high_water_mark, merge_upsert
 from shopflow.operators.members import with_inferred_members
 from shopflow.operators.quality import (
     accepted_values,
@@ -21,6 +21,7 @@ __all__ = [
     "duplicate_values",
     "expression_failures",
     "first_last_seen",
+    "high_water_mark",
     "latest_per_key",
     "merge_upsert",
     "not_null_counts",

@@ -51,3 +51,20 @@ def test_state_schema_drift_fails(spark, scratch):
     write_table(bad, f"{scratch}/int_users_inferred_in_orders")
     with pytest.raises(ValueError, match="schema drift"):
         refresh_user_state(models(spark), scratch)
+
+
+def test_rows_after_the_mark_are_filtered_in_the_scan(spark, data_root):
+    import os
+
+    from shopflow.plans.build import events_after, orders_after
+    from shopflow.plans.models import ShopModels
+
+    m = ShopModels.at(spark, os.path.join(data_root, "sf0.001"))
+    mark = dt.datetime(2024, 1, 15, 12, 0)
+    events = events_after(m, mark)
+    assert "GreaterThanOrEqual(created_at,2024-01-14 22:00:00)" in events._jdf.queryExecution().executedPlan().toString()
+    assert events.where(f"created_at <= timestamp_ntz'{mark}'").count() == 0
+    full = m.stg_events.where(f"created_at > timestamp_ntz'{mark}'")
+    assert events.count() == full.count()
+    orders = orders_after(m, mark)
+    assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at," in orders._jdf.queryExecution().executedPlan().toString()
