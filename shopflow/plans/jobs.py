@@ -205,6 +205,11 @@ def kpi_product_view_ranking(spark: SparkSession, root: str, k: int = 10) -> Dat
     return kpis.kpi_product_view_ranking(m.fct_pageviews, m.dim_products, k)
 
 
+def kpi_category_view_to_sale(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return kpis.kpi_category_view_to_sale(m.fct_pageviews, m.fct_order_items, m.dim_products)
+
+
 def user_month_summary(spark: SparkSession, root: str) -> DataFrame:
     return kpis.user_month_summary(_m(spark, root).fct_orders)
 

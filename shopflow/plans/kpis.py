@@ -551,6 +551,43 @@ def kpi_product_view_ranking(pageviews: DataFrame, products: DataFrame, k: int =
     )
 
 
+def kpi_category_view_to_sale(pageviews: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Product page views beside units sold, per product category.
+
+    Each side is counted per product and then per category on its own; the
+    two category tables are joined, so page views and order lines never meet
+    row to row.  ``units_per_100_views`` is NULL without views.  Products
+    missing from the catalogue fall in the NULL category.
+    """
+    catalogue = products.select("product_id", "category")
+    views = (
+        pageviews.where((F.col("event_type") == "product") & (F.col("viewed_product_id") != ""))
+        .groupBy(F.col("viewed_product_id").try_cast("long").alias("product_id"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .join(catalogue, "product_id", "left")
+        .groupBy("category")
+        .agg(F.sum("__n").cast("long").alias("product_views"))
+    )
+    sold = (
+        order_items.where(F.col("order_item_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .join(catalogue, "product_id", "left")
+        .groupBy("category")
+        .agg(F.sum("__n").cast("long").alias("units_sold"))
+        .withColumnRenamed("category", "__category")
+    )
+    joined = views.join(sold, views.category.eqNullSafe(sold.__category), "full")
+    product_views = F.coalesce(F.col("product_views"), F.lit(0))
+    units = F.coalesce(F.col("units_sold"), F.lit(0))
+    return joined.select(
+        F.coalesce(F.col("category"), F.col("__category")).alias("category"),
+        product_views.alias("product_views"),
+        units.alias("units_sold"),
+        F.when(product_views > 0, 100 * _ratio(units, product_views)).alias("units_per_100_views"),
+    )
+
+
 # --- per-user monthly summary ---------------------------------------------
 
 def user_month_summary(orders: DataFrame) -> DataFrame:
