@@ -217,14 +217,9 @@ def user_month_summary(spark: SparkSession, root: str) -> DataFrame:
 # audits
 def audit_user_type_mix(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    facts_with_users = {
-        "fct_orders": m.fct_orders,
-        "fct_order_items": m.fct_order_items,
-        "fct_pageviews": m.fct_pageviews,
-        "fct_sessions": m.fct_sessions,
-        "fct_purchase_funnels": m.fct_purchase_funnels,
-    }
-    return audits.audit_user_type_mix(facts_with_users, m.dim_users)
+    orders = audits.rows_per_user({"fct_orders": m.fct_orders, "fct_order_items": m.fct_order_items})
+    web = audits.web_fact_rows_per_user(m.int_events_uri_parsed)
+    return audits.audit_user_type_mix(orders.unionByName(web), m.dim_users)
 
 
 def audit_purchases_vs_orders(spark: SparkSession, root: str) -> DataFrame:
