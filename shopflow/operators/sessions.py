@@ -20,7 +20,8 @@ def sessionize(
     first or comes more than ``gap_seconds`` after the visitor's previous row.
 
     Adds ``session_no`` (1-based, in time order) and ``session_start`` (time of
-    the session's first row).  Rows with equal times share a session.
+    the session's first row).  Rows with equal times share a session; a row
+    without a time keeps NULL in both.
 
     The scan runs in two levels so that no visitor has to fit in one task:
     rows are windowed within ``(visitor, time bucket)`` groups, each bucket is
@@ -42,7 +43,7 @@ def sessionize(
         .withColumn("__last_local_start", F.max(F.when(F.col("__local_start"), F.col(ts))).over(running))
     )
 
-    summary = rows.groupBy(visitor, bucket).agg(
+    summary = rows.where(F.col(ts).isNotNull()).groupBy(visitor, bucket).agg(
         F.min(ts).alias("__first_ts"),
         F.max(ts).alias("__last_ts"),
         F.sum(F.col("__local_start").cast("long")).alias("__n_local"),
@@ -64,7 +65,9 @@ def sessionize(
         .select(visitor, bucket, "__first_ts", "__first_opens", "__offset", "__carried_start")
     )
 
-    joined = rows.join(summary, [visitor, bucket], "inner")
+    # Left join: a row without a time has no bucket and gets no session, but
+    # stays in the result.
+    joined = rows.join(summary, [visitor, bucket], "left")
     session_no = (
         F.col("__offset") + F.col("__local_starts") + F.col("__first_opens").cast("long")
     ).cast("int")

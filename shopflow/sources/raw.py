@@ -99,9 +99,21 @@ def read_raw_folder(
     return conform(df, schema, table)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_raw(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``table`` from ``<root>/<table>.<fmt>``."""
-    return read_raw_folder(spark, f"{root.rstrip('/')}/{table}.{fmt}", table, fmt)
+    """Read raw table ``table`` from ``<root>/<table>.<fmt>``.
+
+    ``fmt="auto"`` takes ``<table>.parquet`` when present, else ``<table>.csv``.
+    """
+    base = f"{root.rstrip('/')}/{table}"
+    if fmt == "auto":
+        fmt = "parquet" if _exists(spark, f"{base}.parquet") else "csv"
+    return read_raw_folder(spark, f"{base}.{fmt}", table, fmt)
 
 
 def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv", null_value: str = "") -> None:

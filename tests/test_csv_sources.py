@@ -33,3 +33,11 @@ def test_csv_models_equal_parquet_models(spark, csv_root, name):
     from_csv = ShopModels.at(spark, out, fmt="csv").model(name)
     assert from_csv.schema == from_parquet.schema
     assert support.same_rows(support.spark_rows(from_csv), support.spark_rows(from_parquet)) is None
+
+
+def test_auto_format_prefers_parquet_and_falls_back_to_csv(spark, csv_root):
+    from shopflow.sources.raw import read_raw
+
+    src, out = csv_root
+    assert read_raw(spark, src, "distribution_centers", "auto").count() == 10
+    assert read_raw(spark, out, "distribution_centers", "auto").count() == 10

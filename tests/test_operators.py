@@ -95,3 +95,9 @@ def test_exact_quantiles_match_numpy(spark):
     probs = [0.0, 0.2, 0.5, 0.9, 1.0]
     got = exact_quantiles(df, "v", probs)
     assert np.allclose(got, np.quantile(values, probs, method="linear"))
+
+
+def test_sessionize_keeps_rows_without_time(spark):
+    df = spark.createDataFrame([(1, "v", t(1)), (2, "v", None), (3, "v", t(3))], "event_id long, visitor string, ts timestamp_ntz")
+    got = {r["event_id"]: (r["session_no"], r["session_start"]) for r in sessionize(df, "visitor", "ts").collect()}
+    assert got == {1: (1, t(1)), 2: (None, None), 3: (2, t(3))}
