@@ -14,18 +14,17 @@ from shopflow.sources.tables import latest_version, read_table, write_table
 
 
 def _raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int | None) -> DataFrame:
+    """Raw click events arriving as files in ``source`` (Parquet, or CSV typed strictly)."""
     schema = RAW_SCHEMAS["web_events"]
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
         # CSV fields arrive as text and are typed strictly, as in batch reads.
-        text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
-        raw = spark.readStream.schema(text_schema).options(**CSV_OPTIONS)
-        if max_files:
-            raw = raw.option("maxFilesPerTrigger", max_files)
-        return conform(raw.csv(source), schema, "web_events")
-    return conform(reader.format(fmt).load(source), schema, "web_events")
+        reader = spark.readStream.schema(", ".join(f"`{f.name}` string" for f in schema.fields))
+        reader = reader.options(**CSV_OPTIONS).format("csv")
+    else:
+        reader = spark.readStream.schema(schema).format(fmt)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return conform(reader.load(source), schema, "web_events")
 
 
 def _upsert_into(table: str, keys: list[str], finish=None):

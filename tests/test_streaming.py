@@ -9,18 +9,27 @@ from tests.shop_rows import EVENTS, raw_tables
 from tests.test_incremental import LATER
 
 
-def _land(spark, folder, rows):
+import pytest
+
+from shopflow.sources.raw import append_raw
+
+
+def _land(spark, folder, rows, fmt):
     raw = raw_tables(spark, rows)["web_events"]
-    raw.write.mode("append").parquet(folder)
+    if fmt == "csv":
+        append_raw(raw, folder, "web_events", fmt="csv")
+    else:
+        raw.write.mode("append").parquet(folder)
 
 
-def test_streams_equal_batch_models_across_restarts(spark, scratch):
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_streams_equal_batch_models_across_restarts(spark, scratch, fmt):
     source, seen_table, session_table = f"{scratch}/in", f"{scratch}/seen", f"{scratch}/sessions"
     batches = [EVENTS[:5], EVENTS[5:] + LATER[:2], LATER[2:] + EVENTS[:2]]  # late rows and a repeat
     for batch in batches:
-        _land(spark, source, batch)
-        seen = stream_first_last_seen(spark, source, seen_table, f"{scratch}/ck1", max_files=1)
-        sessions = stream_session_facts(spark, source, session_table, f"{scratch}/ck2", max_files=1)
+        _land(spark, source, batch, fmt)
+        seen = stream_first_last_seen(spark, source, seen_table, f"{scratch}/ck1", fmt=fmt, max_files=1)
+        sessions = stream_session_facts(spark, source, session_table, f"{scratch}/ck2", fmt=fmt, max_files=1)
     everything = stg_events(raw_tables(spark, EVENTS + LATER + EVENTS[:2])["web_events"])
     expect_seen = int_users_inferred_in_events(everything)
     expect_sessions = fct_sessions(int_events_uri_parsed(everything))
