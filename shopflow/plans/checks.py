@@ -9,6 +9,7 @@ relationship checks against one parent share one anti join.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -262,7 +263,8 @@ def dq_suite_report(m: ShopModels) -> DataFrame:
 
     ``failures`` counts what each check reports: NULL rows, rows breaking a
     rule, orphan child rows, and distinct repeated or unaccepted values (or
-    combinations), so zero always means the check passes.
+    combinations), so zero always means the check passes.  The check kinds
+    run as concurrent Spark jobs, each reduced to one row per check.
     """
     spark = m.spark
     parts = []
@@ -320,7 +322,10 @@ def dq_suite_report(m: ShopModels) -> DataFrame:
     )
     parts.append(singular)
 
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    # Each part is already reduced to one row per declared check (161 rows in
+    # all), so the kinds run as concurrent Spark jobs and only those summary
+    # rows reach the driver.
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        rows = [tuple(r) for part in pool.map(lambda df: df.collect(), parts) for r in part]
+    report = spark.createDataFrame(rows, "model string, check string, column_name string, failures bigint")
+    return report.withColumn("passed", F.col("failures") == 0)
