@@ -68,3 +68,29 @@ def test_rows_after_the_mark_are_filtered_in_the_scan(spark, data_root):
     assert events.count() == full.count()
     orders = orders_after(m, mark)
     assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at," in orders._jdf.queryExecution().executedPlan().toString()
+
+
+def test_in_order_incremental_run_equals_full_build(spark, scratch, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shopflow.operators.incremental import first_last_seen
+    from shopflow.plans.models import ShopModels
+    from shopflow.sources.raw import RawTables, read_raw
+    from shopflow.sources.tables import read_table
+
+    root = os.path.join(data_root, "sf0.001")
+    raw = read_raw(spark, root, "web_events")
+    # Everything before a cut on the first run, the rest on the second: all
+    # later rows are after the first run's mark.
+    plain = raw.where(~F.col("created_at").endswith("+09"))
+    times = sorted(r[0] for r in plain.select("created_at").collect())
+    cut = times[len(times) // 2]
+    first = ShopModels(RawTables(spark, root, overrides={"web_events": plain.where(F.col("created_at") <= cut)}))
+    second = ShopModels(RawTables(spark, root, overrides={"web_events": plain}))
+    refresh_user_state(first, scratch)
+    refresh_user_state(second, scratch)
+    stored = read_table(spark, f"{scratch}/int_users_inferred_in_events")
+    full = first_last_seen(second.stg_events, "user_id", "created_at")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, full.collect()))
