@@ -23,9 +23,6 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
     the needed ranks.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in probs]
     checkpoint_root(df.sparkSession)
     ordered = values.orderBy("v").checkpoint(eager=True)
     indexed = ordered.withColumn("__id", F.monotonically_increasing_id())
@@ -39,6 +36,9 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
     for row in sizes:
         starts.append((row["pid"], total, row["n"]))
         total += row["n"]
+    n = total
+    if n == 0:
+        return [None for _ in probs]
 
     def row_id(rank: int) -> int:
         for pid, first, count in starts:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.time import iso_week_label, year_month, year_month_day
 from shopflow.operators.quantiles import exact_quantiles
+from shopflow.session import checkpoint_root
 
 UNKNOWN_CHANNEL = "(unknown)"
 
@@ -191,6 +192,11 @@ def kpi_rfm(orders: DataFrame) -> DataFrame:
         "frequency",
         "monetary",
     )
+    # The per-customer table feeds the cut points and the scores; checkpoint it
+    # once (in the shared checkpoint folder) instead of rebuilding the order
+    # pipeline for each use.
+    checkpoint_root(orders.sparkSession)
+    per_user = per_user.checkpoint(eager=True)
     probs = [0.2, 0.4, 0.6, 0.8]
     # Recency and frequency take few distinct values, so Spark's exact
     # ``percentile`` (a value -> count map) stays small; monetary values are
