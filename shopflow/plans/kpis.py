@@ -329,6 +329,10 @@ def kpi_inventory_turnover(inventory: DataFrame) -> DataFrame:
     by_years = units.groupBy(
         F.year("created_at").alias("cy"), F.year("sold_at").alias("sy")
     ).agg(F.sum("inventory_item_cost").alias("cost"))
+    # Four branches read this small table; checkpoint it so the stock table
+    # is scanned once.
+    checkpoint_root(inventory.sparkSession)
+    by_years = by_years.checkpoint(eager=True)
     bounds = by_years.agg(
         F.least(F.min("cy"), F.min("sy")).alias("lo"), F.greatest(F.max("cy"), F.max("sy")).alias("hi")
     )
