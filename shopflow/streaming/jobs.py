@@ -56,12 +56,34 @@ def _run(agg: DataFrame, table: str, checkpoint: str, keys: list[str], finish=No
         raise query.exception()
 
 
+def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session that builds the stream.  A stream's state-store partition count is
+    fixed at its first start from ``spark.sql.shuffle.partitions``; a child session
+    sets it without touching the caller's settings."""
+    if state_partitions is None:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def stream_first_last_seen(
-    spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet", max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every event file now in ``source``; keep first/last seen time per
-    logged-in user in ``table``.  Returns the stored table."""
-    events = stg_events(_raw_event_stream(spark, source, fmt, max_files))
+    logged-in user in ``table``.  Returns the stored table.
+
+    ``state_partitions`` sets the state-store partition count on the first
+    start (later starts keep the checkpoint's count); by default the
+    session's shuffle partition count is used.
+    """
+    events = stg_events(_raw_event_stream(_stream_session(spark, state_partitions), source, fmt, max_files))
     agg = (
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -72,11 +94,19 @@ def stream_first_last_seen(
 
 
 def stream_session_facts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, fmt: str = "parquet", max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every event file now in ``source``; keep the session fact current in
-    ``table``.  A late row updates its session's row in place.  Returns the stored table."""
-    parsed = int_events_uri_parsed(stg_events(_raw_event_stream(spark, source, fmt, max_files)))
+    ``table``.  A late row updates its session's row in place.  Returns the stored table.
+    ``state_partitions`` is as for :func:`stream_first_last_seen`."""
+    stream_spark = _stream_session(spark, state_partitions)
+    parsed = int_events_uri_parsed(stg_events(_raw_event_stream(stream_spark, source, fmt, max_files)))
     agg = parsed.groupBy("session_id", "user_id").agg(*session_partials(parsed))
     _run(agg, table, checkpoint, ["session_id", "user_id"], finish_sessions)
     return read_table(spark, table)

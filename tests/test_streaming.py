@@ -29,7 +29,9 @@ def test_streams_equal_batch_models_across_restarts(spark, scratch, fmt):
     for batch in batches:
         _land(spark, source, batch, fmt)
         seen = stream_first_last_seen(spark, source, seen_table, f"{scratch}/ck1", fmt=fmt, max_files=1)
-        sessions = stream_session_facts(spark, source, session_table, f"{scratch}/ck2", fmt=fmt, max_files=1)
+        sessions = stream_session_facts(
+            spark, source, session_table, f"{scratch}/ck2", fmt=fmt, max_files=1, state_partitions=3
+        )
     everything = stg_events(raw_tables(spark, EVENTS + LATER + EVENTS[:2])["web_events"])
     expect_seen = int_users_inferred_in_events(everything)
     expect_sessions = fct_sessions(int_events_uri_parsed(everything))
