@@ -41,16 +41,30 @@ def duplicate_values(specs: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> D
     ``specs`` holds ``(model, df, columns)``: each model is read once, its
     columns stacked into ``(column_name, value)`` rows, and all checks share
     one aggregation (map-side partial counts keep a hot value cheap).
+    Integer columns are grouped as ``bigint`` and only the repeated values
+    are turned into text; other columns are grouped as text.
     """
-    union = None
-    for model, df, columns in specs:
-        part = _stack_columns(df, model, columns, "STRING")
-        union = part if union is None else union.unionByName(part)
-    return (
-        union.groupBy("model", "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    integral = ("tinyint", "smallint", "int", "bigint")
+    out = None
+    for kind, cast in (("integral", "BIGINT"), ("text", "STRING")):
+        union = None
+        for model, df, columns in specs:
+            types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+            chosen = [c for c in columns if (types[c] in integral) == (kind == "integral")]
+            if not chosen:
+                continue
+            part = _stack_columns(df, model, chosen, cast)
+            union = part if union is None else union.unionByName(part)
+        if union is None:
+            continue
+        repeated = (
+            union.groupBy("model", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1)
+            .select("model", "column_name", F.col("value").cast("string").alias("value"), "occurrences")
+        )
+        out = repeated if out is None else out.unionByName(repeated)
+    return out
 
 
 def accepted_values(specs: Sequence[tuple[str, DataFrame, str, Sequence]]) -> DataFrame:
