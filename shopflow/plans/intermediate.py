@@ -28,16 +28,23 @@ def int_events_uri_parsed(events: DataFrame) -> DataFrame:
     # anchored pattern would.
     empty = F.when(uri.isNotNull(), F.lit(""))
 
-    def field(prefix: str, pattern: str, group: int):
-        return F.when(uri.startswith(prefix), F.regexp_extract(uri, pattern, group)).otherwise(empty)
+    product = F.when(uri.startswith("/product/"), F.regexp_extract(uri, PRODUCT_URI, 1)).otherwise(empty)
+    # When the department pattern matches, its three groups are exactly the
+    # 3rd, 5th and 7th '/'-separated segments, so one match test and one split
+    # replace three searches.
+    is_department = uri.startswith("/department/") & uri.rlike(DEPARTMENT_URI)
+    segments = F.split(uri, "/")
+
+    def department(position: int):
+        return F.when(is_department, F.get(segments, position)).otherwise(empty)
 
     return events.select(
         *others,
         F.coalesce(F.col("user_id"), F.lit(UNKNOWN_USER).cast("long")).alias("user_id"),
-        field("/product/", PRODUCT_URI, 1).alias("viewed_product_id"),
-        field("/department/", DEPARTMENT_URI, 1).alias("viewed_department_gender"),
-        field("/department/", DEPARTMENT_URI, 2).alias("viewed_category"),
-        field("/department/", DEPARTMENT_URI, 3).alias("viewed_brand"),
+        product.alias("viewed_product_id"),
+        department(2).alias("viewed_department_gender"),
+        department(4).alias("viewed_category"),
+        department(6).alias("viewed_brand"),
     )
 
 
