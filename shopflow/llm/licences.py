@@ -18,6 +18,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shopflow.llm.quality import computed_once
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -63,7 +65,7 @@ def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
     index = [sorted(range(len(key)), key=lambda k: (-weight[key[k]], k))[:2] for _, _, key, _ in templates]
     rare = sorted({t[2][i[0]] for t, i in zip(templates, index)})
     names = [f"keep_{i}" for i in range(len(keep))]
-    rows = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], _words(text).alias("words"))
+    rows = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], computed_once(_words(text)).alias("words"))
     rows = rows.withColumn("n_words", F.size("words").cast("bigint"))
     rows = rows.withColumn("rare", F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull()))
     for k, ((_, notice, key, base), (one, other)) in enumerate(zip(templates, index)):

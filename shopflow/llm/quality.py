@@ -20,11 +20,20 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
 
+def computed_once(column: Column) -> Column:
+    """The same values, marked so that no filter above gets a copy of the expression.
+
+    Without the mark, filtering on a result would move the filter to the scan
+    and repeat everything below it for each place where it is used.
+    """
+    return F.when(F.spark_partition_id() >= 0, column)
+
+
 def _with_words(docs: DataFrame, text: str, keep: list[Column]) -> DataFrame:
     """``keep`` with the text, its words and the words' hashes."""
     rows = docs.select(*keep, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    return rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    return rows.withColumn("hashes", computed_once(F.transform("words", lambda w: F.xxhash64(w))))
 
 
 def _pair(hash: Column, position: Column) -> Column:
@@ -67,21 +76,23 @@ def quality(docs: DataFrame, trusted: DataFrame, text: str = "text", keep: tuple
     names = [f"keep_{i}" for i in range(len(keep))]
     rows = _with_words(docs, text, [F.col(c).alias(n) for c, n in zip(keep, names)])
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = rows.withColumn("pairs", F.transform("hashes", _pair))
+    behind = lambda column, n: F.slice(column, n + 1, F.greatest(F.size(column) - n, F.lit(0)))
+    rows = rows.withColumn("pairs", F.zip_with("hashes", behind("hashes", 1), lambda a, b: F.xxhash64(a, b)))
     # five words are two pairs and a word; what begins in the last four words is no window
-    five = F.transform(F.slice("pairs", 1, F.greatest(F.size("pairs") - 4, F.lit(0))), lambda p, i: F.xxhash64(p, F.get("pairs", i + 2), F.get("hashes", i + 4)))
+    four = F.zip_with("pairs", behind("pairs", 2), lambda a, b: F.xxhash64(a, b))
+    five = F.slice(F.zip_with(four, behind("hashes", 4), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.greatest(F.size("hashes") - 4, F.lit(0)))
     rows = rows.select(
         *names, "hashes", "pairs", F.size("hashes").cast("bigint").alias("n_words"), F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"), lines.alias("lines"), five.alias("windows"))
     rows = rows.select("*", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"), (F.size(F.array_distinct("windows")) < F.size("windows")).alias("repeats"))
     # windows that repeat lie side by side once sorted; each covers five words, less where the next one begins
     rows = rows.withColumn("sorted", F.when(F.col("repeats"), F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    again = F.transform("sorted", lambda s, k: F.when((s["h"] == F.get("sorted", k - 1)["h"]) | (s["h"] == F.get("sorted", k + 1)["h"]), s["i"]))
-    rows = rows.withColumn("at", F.sort_array(F.filter(again, lambda i: i.isNotNull())))
+    again = F.flatten(F.filter(F.zip_with("sorted", behind("sorted", 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))), lambda i: i.isNotNull()))
+    rows = rows.withColumn("at", F.sort_array(F.array_distinct(again)))
     covered = F.aggregate("at", F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-5).alias("last")), lambda a, i: F.struct((a["n"] + F.least(F.lit(5), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
-    rows = rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("bigint")))
+    rows = rows.withColumn("n_repeat_words", computed_once(F.coalesce(covered, F.lit(0).cast("bigint"))))
     rows = rows.withColumn("ratios", log_ratios(docs, trusted, text, max_trusted).scalar())
     total = [F.aggregate(grams, F.lit(0.0), lambda s, g: s + F.get("ratios", _bucket(g))) for grams in ("hashes", "pairs")]
-    rows = rows.withColumn("score", F.when(F.col("n_words") > 0, (total[0] + total[1]) / (2 * F.col("n_words"))).otherwise(0.0))
+    rows = rows.withColumn("score", computed_once(F.when(F.col("n_words") > 0, (total[0] + total[1]) / (2 * F.col("n_words"))).otherwise(0.0)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rows.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "score", (~failed & (F.col("score") >= threshold)).alias("kept"))
