@@ -67,7 +67,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """doc_id, set_id, n, n_known and the elements to index: all below a common limit, and at least the first positions."""
-    limit = np.uint64(min(1.0, 1.7 * (100 - percent) / 100) * 2**63)
+    limit = np.uint64(min(2**63 - 1, int(1.7 * (100 - percent) / 100 * 2**63)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from shopflow.llm.quality import computed_once
 from shopflow.session import job_folder
 
 MALE = "Mr|Herr|Monsieur|Señor|господин|κύριος"
@@ -96,7 +97,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
     hinted = F.coalesce(column(text).rlike(HINT), F.lit(False))
     digest = F.sha2(column(text), 256)
     pieces, matches = F.split(column(text), ENTITY, -1), F.regexp_extract_all(column(text), F.lit(ENTITY), F.lit(0))
-    found = rows.filter(hinted).select(digest.alias("digest"), pieces.alias("pieces"), matches.alias("matches")).filter(F.size("matches") > 0)
+    found = rows.filter(hinted).select(digest.alias("digest"), computed_once(pieces).alias("pieces"), computed_once(matches).alias("matches")).filter(F.size("matches") > 0)
     kinds = F.transform("matches", lambda m, i: F.struct(i.alias("position"), m.alias("match"), _kind(m, F.get("pieces", i), F.get("pieces", i + 1)).alias("kind")))
     folder = job_folder(docs.sparkSession, "mentions")
     found.select("digest", F.inline(kinds)).withColumn("value", _identity(F.col("kind"), F.col("match"))).write.parquet(folder)
