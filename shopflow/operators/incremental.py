@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,16 +19,6 @@ def first_last_seen(df: DataFrame, key: str, ts: str) -> DataFrame:
     )
 
 
-def high_water_mark(state: DataFrame, mark: str = "last_seen_at", floor: str = DEFAULT_MARK):
-    """The largest ``mark`` in ``state`` as a Python value (``floor`` when empty).
-
-    One partial-aggregated pass; only the single value reaches the driver.
-    Use it where the mark must become a literal that the scan can push down.
-    """
-    value = state.agg(F.max(mark)).first()[0]
-    return value if value is not None else dt.datetime.fromisoformat(floor)
-
-
 def after_high_water_mark(
     rows: DataFrame, state: DataFrame, ts: str, mark: str = "last_seen_at", floor: str = DEFAULT_MARK
 ) -> DataFrame:

@@ -8,20 +8,18 @@ rebuild fully replaces the previous one.
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.incremental import (
+    after_high_water_mark,
     first_last_seen,
-    high_water_mark,
     merge_upsert,
     require_same_columns,
 )
 from shopflow.plans import dims, facts
-from shopflow.plans.staging import stg_events, stg_orders
 from shopflow.plans.models import ShopModels
 from shopflow.sources.tables import latest_version, read_table, register_views, write_table
 
@@ -33,54 +31,29 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-# Largest UTC offset of local-time event text (UTC-12 .. UTC+14).
-_MAX_OFFSET = dt.timedelta(hours=14)
-
-
-def events_after(m: ShopModels, mark: dt.datetime) -> DataFrame:
-    """Staged events that may be later than ``mark``, read with a filter the scan can push down.
-
-    Raw event times are text, UTC or local time with an offset of at most 14
-    hours, so any event later than the mark has text at least
-    ``mark - 14 h``.  That text comparison reaches the Parquet scan, which
-    skips row groups whose times are all older; the exact comparison on the
-    parsed UTC time follows.
-    """
-    floor = (mark - _MAX_OFFSET).strftime("%Y-%m-%d %H:%M:%S")
-    raw = m.raw["web_events"]
-    return stg_events(raw.where(F.col("created_at") >= F.lit(floor))).where(F.col("created_at") > F.lit(mark))
-
-
-def orders_after(m: ShopModels, mark: dt.datetime) -> DataFrame:
-    """Staged orders created after ``mark``; the filter reaches the Parquet scan."""
-    return stg_orders(m.raw["shop_orders"].where(F.col("created_at") > F.lit(mark)))
-
-
 def refresh_user_state(m: ShopModels, state_root: str) -> None:
     """Create or refresh the two inferred-user state tables under ``state_root``.
 
-    Without a stored state both are full builds.  Otherwise only rows later
-    than the state's high-water mark are read, reduced to first/last time
+    Without a stored state both are full builds.  Otherwise the rows later
+    than the state's high-water mark are reduced to first/last time
     per user and upserted (existing users get only ``last_seen_at``); rows at
     or before the mark are not picked up.  A state whose columns differ from
     the new rows fails the run.  Re-running on the same input changes nothing.
     """
     def refresh(item) -> None:
-        name, (rows, recent) = item
+        name, rows = item
         path = _path(state_root, name)
         if latest_version(m.spark, path) is None:
             write_table(first_last_seen(rows, "user_id", "created_at"), path)
             return
         state = read_table(m.spark, path)
         require_same_columns(state, first_last_seen(rows, "user_id", "created_at"))
-        mark = high_water_mark(state)
-        fresh = recent(mark).where(F.col("user_id").isNotNull() & (F.col("created_at") > F.lit(mark)))
-        delta = first_last_seen(fresh, "user_id", "created_at")
+        delta = first_last_seen(after_high_water_mark(rows, state, "created_at"), "user_id", "created_at")
         write_table(merge_upsert(state, delta, ["user_id"], ["last_seen_at"]), path)
 
     sources = {
-        EVENTS_STATE: (m.stg_events, lambda mark: events_after(m, mark)),
-        ORDERS_STATE: (m.stg_orders, lambda mark: orders_after(m, mark)),
+        EVENTS_STATE: m.stg_events,
+        ORDERS_STATE: m.stg_orders,
     }
     # The two states are independent Spark jobs; run them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:

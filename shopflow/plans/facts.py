@@ -30,7 +30,8 @@ def fct_orders(orders: DataFrame, items: DataFrame, inventory: DataFrame) -> Dat
     Lines are joined to their stock units and summed per order *before* the
     join to orders, so only one row per order crosses the last shuffle.
     """
-    units = inventory.select("inventory_item_id", "inventory_item_cost")
+    # Grouped, the unit ids are known to be unique, so plans that need no cost drop the join.
+    units = inventory.groupBy("inventory_item_id").agg(F.max("inventory_item_cost").alias("inventory_item_cost"))
     lines = items.select("order_id", "inventory_item_id", "sale_price").join(units, "inventory_item_id", "left")
     totals = lines.groupBy("order_id").agg(
         F.sum("sale_price").alias("__sale"), F.sum("inventory_item_cost").alias("__cost")
@@ -68,7 +69,11 @@ def fct_order_items(orders: DataFrame, items: DataFrame, inventory: DataFrame) -
         F.col("inventory_item_id").alias("__unit"),
         "created_at", "shipped_at", "delivered_at", "sale_price",
     )
-    units = inventory.select("inventory_item_id", "product_distribution_center_id", "inventory_item_cost")
+    # Grouped, the unit ids are known to be unique, so plans that need no unit column drop the join.
+    units = inventory.groupBy("inventory_item_id").agg(
+        F.max("product_distribution_center_id").alias("product_distribution_center_id"),
+        F.max("inventory_item_cost").alias("inventory_item_cost"),
+    )
     sold = lines.join(units, F.col("__unit") == units.inventory_item_id, "left")
     joined = o.join(sold, "order_id", "left")
     return joined.select(

@@ -192,6 +192,10 @@ def kpi_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
     return kpis.kpi_active_users_approx(_m(spark, root).int_events_uri_parsed)
 
 
+def kpi_landing_exit_pages(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.kpi_landing_exit_pages(_m(spark, root).fct_pageviews)
+
+
 def kpi_session_conversion(spark: SparkSession, root: str) -> DataFrame:
     return kpis.kpi_session_conversion(_m(spark, root).fct_sessions)
 

@@ -129,8 +129,10 @@ def kpi_new_vs_repeat(orders: DataFrame) -> DataFrame:
 
     Orders are reduced to one row per (user, month) first; the per-user
     window then holds at most one row per calendar month of that user.
+    Orders without a creation time belong to no month and are left out.
     """
-    per_month = _buyer_orders(orders).groupBy("user_id", _month_of_key("created_date_key").alias("year_month")).agg(
+    dated = _buyer_orders(orders).where(F.col("created_date_key").isNotNull())
+    per_month = dated.groupBy("user_id", _month_of_key("created_date_key").alias("year_month")).agg(
         F.sum("order_total_sale").alias("revenue")
     )
     first = F.min("year_month").over(Window.partitionBy("user_id"))
@@ -179,7 +181,8 @@ def kpi_ltv(orders: DataFrame) -> DataFrame:
 
 def kpi_rfm(orders: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer, scored 1..5 against the
-    exact 20/40/60/80th percentiles (linear between closest ranks) over all customers."""
+    exact 20/40/60/80th percentiles (linear between closest ranks) over all customers.  A customer without any
+    dated order has no recency and no score for it."""
     buyers = _buyer_orders(orders)
     reference_day = orders.agg(F.max(_created_date("created_date_key"))).scalar()
     per_user = buyers.groupBy("user_id").agg(
@@ -223,7 +226,7 @@ def kpi_rfm(orders: DataFrame) -> DataFrame:
         F.col("recency_days").cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-        (5 - below("recency_days")).cast("int").alias("r_score"),
+        F.when(F.col("recency_days").isNotNull(), 5 - below("recency_days")).cast("int").alias("r_score"),
         (1 + below("frequency")).cast("int").alias("f_score"),
         (1 + below("monetary")).cast("int").alias("m_score"),
     )
@@ -503,6 +506,31 @@ def kpi_active_users_approx(parsed: DataFrame, lg_config_k: int = 14) -> DataFra
     )
 
 
+def kpi_landing_exit_pages(pageviews: DataFrame) -> DataFrame:
+    """Per page: sessions that view it, start on it, leave from it and do both at once.
+
+    Rows are first reduced to one per session and page, so a page every
+    session visits is counted by partial sums and no distinct set is kept.
+    """
+    page = F.regexp_extract("uri", r"(?s)^[^?]*", 0)
+    visits = pageviews.groupBy("event_type", page.alias("page"), "session_id").agg(
+        F.max("is_landing").alias("landing"),
+        F.max("is_exit").alias("exit"),
+        F.max(F.col("is_landing") & F.col("is_exit")).alias("bounce"),
+    )
+    counted = visits.groupBy("event_type", "page").agg(
+        F.count("session_id").alias("sessions"),
+        F.count_if("landing").alias("landings"),
+        F.count_if("exit").alias("exits"),
+        F.count_if("bounce").alias("bounces"),
+    )
+    return counted.select(
+        "*",
+        _ratio(F.col("exits"), F.col("sessions")).alias("exit_rate"),
+        _ratio(F.col("bounces"), F.col("landings")).alias("bounce_rate"),
+    )
+
+
 def kpi_session_conversion(sessions: DataFrame) -> DataFrame:
     """Sessions, page views, purchase rate and bounce rate (exactly one page view) by traffic source."""
     channel = F.coalesce(F.col("traffic_source"), F.lit(UNKNOWN_CHANNEL))
@@ -601,8 +629,8 @@ def kpi_category_view_to_sale(pageviews: DataFrame, order_items: DataFrame, prod
 # --- per-user monthly summary ---------------------------------------------
 
 def user_month_summary(orders: DataFrame) -> DataFrame:
-    """Orders, revenue and gross profit per user and month of order creation."""
-    return _buyer_orders(orders).groupBy("user_id", _month_of_key("created_date_key").alias("year_month")).agg(
+    """Orders, revenue and gross profit per user and month of order creation; undated orders have no month."""
+    return _buyer_orders(orders).where(F.col("created_date_key").isNotNull()).groupBy("user_id", _month_of_key("created_date_key").alias("year_month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_total_sale").alias("revenue"),
         F.sum("order_gross_profit").alias("gross_profit"),

@@ -61,13 +61,13 @@ int_users_inferred_in_orders AS (
   FROM stg_orders WHERE user_id IS NOT NULL GROUP BY user_id
 ),
 dim_users AS (
-  SELECT user_id, email_domain, country, traffic_source, created_at, 'registered' AS user_type FROM stg_users
+  SELECT coalesce(account.user_id, seen.user_id) AS user_id, email_domain, country, traffic_source, created_at,
+         if(account.user_id IS NULL, 'inferred', 'registered') AS user_type
+  FROM stg_users account
+  FULL JOIN (SELECT user_id FROM int_users_inferred_in_events UNION SELECT user_id FROM int_users_inferred_in_orders) seen
+    ON account.user_id = seen.user_id
   UNION ALL
-  SELECT DISTINCT r.user_id, NULL, NULL, NULL, CAST(NULL AS TIMESTAMP), 'inferred'
-  FROM (SELECT user_id FROM int_users_inferred_in_events UNION ALL SELECT user_id FROM int_users_inferred_in_orders) r
-  WHERE NOT EXISTS (SELECT 1 FROM stg_users s WHERE s.user_id = r.user_id)
-  UNION ALL
-  SELECT -1, NULL, NULL, NULL, CAST(NULL AS TIMESTAMP), 'unknown'
+  SELECT -1, NULL, NULL, NULL, NULL, 'unknown'
 ),
 dim_products AS (
   SELECT product_id, department, category, brand, sku, retail_price, product_cost, distribution_center_id
@@ -117,8 +117,7 @@ fct_inventory_items AS (
          CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS created_date_key,
          inventory_item_cost,
          CAST(strftime(sold_at, '%Y%m%d') AS INTEGER) AS sold_date_key,
-         CAST(CAST(coalesce(sold_at, (SELECT greatest(max(created_at), coalesce(max(sold_at), max(created_at)))
-                                        FROM stg_inventory_items)) AS DATE)
+         CAST(CAST(coalesce(sold_at, (SELECT max(t) FROM (SELECT unnest([created_at, sold_at]) AS t FROM stg_inventory_items))) AS DATE)
               - CAST(created_at AS DATE) AS INTEGER) AS days_in_stock,
          sold_at IS NOT NULL AS is_sold
   FROM stg_inventory_items
@@ -156,21 +155,20 @@ fct_sessions AS (
     GROUP BY session_id, user_id
   )
 ),
-funnel_hits AS (
-  SELECT session_id, user_id, event_type AS step_name, min(created_at) AS reached_at,
-         CASE event_type WHEN 'home' THEN 1 WHEN 'department' THEN 2 WHEN 'product' THEN 3
-                         WHEN 'cart' THEN 4 WHEN 'purchase' THEN 5 END AS step_no
+funnel_events AS (
+  SELECT session_id, user_id, created_at, event_type,
+         CAST(list_position(['home', 'department', 'product', 'cart', 'purchase'], event_type) AS INTEGER) AS step
   FROM int_events_uri_parsed
-  WHERE event_type IN ('home', 'department', 'product', 'cart', 'purchase')
-  GROUP BY session_id, user_id, event_type
+  WHERE list_contains(['home', 'department', 'product', 'cart', 'purchase'], event_type)
 ),
 fct_purchase_funnels AS (
-  SELECT f.session_id, f.step_no, f.user_id, CAST(strftime(f.reached_at, '%Y%m%d') AS INTEGER) AS reached_date_key,
-         f.step_name, f.reached_at,
-         date_diff('second', min(f.reached_at) OVER (PARTITION BY f.session_id), f.reached_at) AS time_from_session_start_sec,
-         CASE WHEN f.step_no = 5 THEN false
-              WHEN EXISTS (SELECT 1 FROM funnel_hits g WHERE g.session_id IS NOT DISTINCT FROM f.session_id
-                                                        AND g.step_no = f.step_no + 1) THEN false
-              ELSE true END AS dropped_here
-  FROM funnel_hits f
+  SELECT e.session_id, e.step AS step_no, e.user_id,
+         CAST(strftime(min(e.created_at), '%Y%m%d') AS INTEGER) AS reached_date_key,
+         e.event_type AS step_name, min(e.created_at) AS reached_at,
+         date_diff('second', any_value(whole.began), min(e.created_at)) AS time_from_session_start_sec,
+         e.step < 5 AND NOT list_contains(any_value(whole.steps), e.step + 1) AS dropped_here
+  FROM funnel_events e
+  JOIN (SELECT session_id, min(created_at) AS began, list(DISTINCT step) AS steps FROM funnel_events GROUP BY session_id) whole
+    ON e.session_id IS NOT DISTINCT FROM whole.session_id
+  GROUP BY e.session_id, e.user_id, e.step, e.event_type
 )

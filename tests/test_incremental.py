@@ -53,21 +53,25 @@ def test_state_schema_drift_fails(spark, scratch):
         refresh_user_state(models(spark), scratch)
 
 
-def test_rows_after_the_mark_are_filtered_in_the_scan(spark, data_root):
+def test_the_mark_does_not_depend_on_the_drivers_time_zone(spark, data_root, monkeypatch):
     import os
+    import time
 
-    from shopflow.plans.build import events_after, orders_after
+    from shopflow.operators.incremental import after_high_water_mark
     from shopflow.plans.models import ShopModels
 
     m = ShopModels.at(spark, os.path.join(data_root, "sf0.001"))
-    mark = dt.datetime(2024, 1, 15, 12, 0)
-    events = events_after(m, mark)
-    assert "GreaterThanOrEqual(created_at,2024-01-14 22:00:00)" in events._jdf.queryExecution().executedPlan().toString()
-    assert events.where(f"created_at <= timestamp_ntz'{mark}'").count() == 0
-    full = m.stg_events.where(f"created_at > timestamp_ntz'{mark}'")
-    assert events.count() == full.count()
-    orders = orders_after(m, mark)
-    assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at," in orders._jdf.queryExecution().executedPlan().toString()
+    state = spark.sql("SELECT 1L AS user_id, timestamp_ntz'2024-01-15 12:00:00' AS last_seen_at")
+    counts = set()
+    try:
+        for zone in ("UTC", "Asia/Tokyo", "America/New_York"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            counts.add(after_high_water_mark(m.stg_events, state, "created_at").count())
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert counts == {m.stg_events.where("created_at > timestamp_ntz'2024-01-15 12:00:00'").count()}
 
 
 def test_in_order_incremental_run_equals_full_build(spark, scratch, data_root):
