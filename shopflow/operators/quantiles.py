@@ -5,57 +5,46 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.session import checkpoint_root
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Quantiles of the non-NULL values of ``column``, interpolated linearly between
     closest ranks (position ``p * (n - 1)`` in sorted order, 0-based).
 
-    The values are range-partitioned and sorted across the cluster, and the
-    sorted result is checkpointed so that partition contents are fixed.  The
-    driver then receives only per-partition row counts and the few values at
-    the needed ranks.
+    Equal values are counted first, so that a very frequent one is a single
+    row.  The distinct values are range-partitioned and sorted across the
+    cluster and checkpointed, which fixes the partitions.  The driver then
+    receives only per-partition counts and the few values at the needed ranks.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     checkpoint_root(df.sparkSession)
-    ordered = values.orderBy("v").checkpoint(eager=True)
-    indexed = ordered.withColumn("__id", F.monotonically_increasing_id())
-    sizes = (
-        indexed.groupBy(F.shiftright(F.col("__id"), _LOCAL_BITS).alias("pid"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("pid")
-        .collect()
-    )
+    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    ordered = counted.orderBy("v").checkpoint(eager=True).withColumn("part", F.spark_partition_id())
     starts, total = [], 0
-    for row in sizes:
-        starts.append((row["pid"], total, row["n"]))
-        total += row["n"]
-    n = total
-    if n == 0:
+    for part, n in ordered.groupBy("part").agg(F.sum("n")).orderBy("part").collect():
+        starts.append((part, total, total + n))
+        total += n
+    if total == 0:
         return [None for _ in probs]
 
-    def row_id(rank: int) -> int:
-        for pid, first, count in starts:
-            if first <= rank < first + count:
-                return (pid << _LOCAL_BITS) + (rank - first)
-        raise IndexError(rank)
-
-    wanted = {}
-    for p in probs:
-        pos = p * (n - 1)
-        for rank in {math.floor(pos), math.ceil(pos)}:
-            wanted[rank] = row_id(rank)
-    found = {r["__id"]: r["v"] for r in indexed.where(F.col("__id").isin(list(wanted.values()))).collect()}
-    at = {rank: found[i] for rank, i in wanted.items()}
+    positions = [p * (total - 1) for p in probs]
+    ranks = {r for pos in positions for r in (math.floor(pos), math.ceil(pos))}
+    at = {}
+    for part, first, end in starts:
+        inside = [r for r in ranks if first <= r < end]
+        if not inside:
+            continue
+        upto = F.sum("n").over(Window.partitionBy("part").orderBy("v")) + first
+        ends = ordered.where(F.col("part") == part).select("v", "n", upto.alias("upto"))
+        wanted = F.explode(F.array(*[F.lit(r).cast("long") for r in inside])).alias("rank")
+        held = ends.select("v", "n", "upto", wanted).where((F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("n")))
+        at |= {r["rank"]: r["v"] for r in held.collect()}
     out = []
-    for p in probs:
-        pos = p * (n - 1)
+    for pos in positions:
         lo, hi = math.floor(pos), math.ceil(pos)
         out.append(at[lo] + (at[hi] - at[lo]) * (pos - lo))
     return out

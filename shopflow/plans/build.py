@@ -108,11 +108,14 @@ def materialize_table(df: DataFrame, path: str, partition_by: dict[str, F.Column
 
     ``partition_by`` maps extra partition columns to their expressions (for
     example the order month); they shape the file layout only and are not
-    part of the returned rows.
+    part of the returned rows.  Rows are gathered by partition before they are
+    written, so each has few files; a large partition is still split.
     """
     columns = df.columns
     extra = partition_by or {}
     out = df.select(*columns, *[e.alias(n) for n, e in extra.items()])
+    if extra:
+        out = out.hint("rebalance", *[F.col(n) for n in extra])
     write_table(out, path, partition_by=list(extra))
     return read_table(df.sparkSession, path, columns)
 
@@ -131,7 +134,7 @@ def view_row_counts(m: ShopModels, names: tuple[str, ...] = ShopModels.STAGING_V
 
 def materialize_models(m: ShopModels, folder: str, names, parallelism: int = 10) -> ShopModels:
     """Write the named models once, side by side, and return a model graph whose
-    properties read the stored copies (other models stay lazy)."""
+    properties read the stored copies, also those that ``m`` has (other models stay lazy)."""
     spark = m.spark
 
     def store(name: str):
@@ -139,7 +142,5 @@ def materialize_models(m: ShopModels, folder: str, names, parallelism: int = 10)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         stored = dict(pool.map(store, names))
-    frozen = ShopModels(m.raw, m.calendar_end)
-    for name, version in stored.items():
-        frozen.__dict__[name] = spark.read.parquet(version)
-    return frozen
+    copies = {name: spark.read.parquet(version) for name, version in stored.items()}
+    return ShopModels(m.raw, m.calendar_end, m.stored | copies)

@@ -19,6 +19,11 @@ def _m(spark: SparkSession, root: str) -> ShopModels:
     return ShopModels.at(spark, root)
 
 
+def _with_stored_clicks(spark: SparkSession, root: str) -> ShopModels:
+    """For jobs that read the click stream many times: its times are parsed once."""
+    return build.materialize_models(_m(spark, root), job_folder(spark, "clicks"), ("stg_events",))
+
+
 # staging and intermediate models
 def stg_users(spark: SparkSession, root: str) -> DataFrame:
     return _m(spark, root).stg_users
@@ -206,12 +211,12 @@ def kpi_funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_product_view_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     m = _m(spark, root)
-    return kpis.kpi_product_view_ranking(m.fct_pageviews, m.dim_products, k)
+    return kpis.kpi_product_view_ranking(m.int_events_uri_parsed, m.dim_products, k)
 
 
 def kpi_category_view_to_sale(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return kpis.kpi_category_view_to_sale(m.fct_pageviews, m.fct_order_items, m.dim_products)
+    return kpis.kpi_category_view_to_sale(m.int_events_uri_parsed, m.fct_order_items, m.dim_products)
 
 
 def user_month_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +277,7 @@ def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, root: str) -> DataFrame:
-    return checks.dq_unique(_m(spark, root))
+    return checks.dq_unique(_with_stored_clicks(spark, root))
 
 
 def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +285,7 @@ def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return checks.dq_relationships(_m(spark, root))
+    return checks.dq_relationships(_with_stored_clicks(spark, root))
 
 
 def dq_expression_is_true(spark: SparkSession, root: str) -> DataFrame:
@@ -296,9 +301,9 @@ def dq_order_item_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_suite_report(spark: SparkSession, root: str) -> DataFrame:
-    """All declared checks, with the marts built once and stored first, as after a
-    build; staging and intermediate models stay lazy views of the raw tables."""
-    m = _m(spark, root)
+    """All declared checks, with the typed clicks and the marts built once and stored first,
+    as after a build; other staging and intermediate models stay lazy views of the raw tables."""
+    m = _with_stored_clicks(spark, root)
     stored = build.materialize_models(m, job_folder(spark, "checked_marts"), ShopModels.MARTS)
     return checks.dq_suite_report(stored)
 

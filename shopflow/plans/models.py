@@ -18,8 +18,10 @@ from shopflow.sources.raw import RawTables
 class ShopModels:
     """Staging, intermediate, dimension and fact models over ``RawTables``."""
 
-    def __init__(self, raw: RawTables, calendar_end: dt.date | None = None):
+    def __init__(self, raw: RawTables, calendar_end: dt.date | None = None, stored: dict[str, DataFrame] | None = None):
         self.raw = raw
+        self.stored = stored or {}
+        self.__dict__.update(self.stored)  # in place of the models' own plans
         self.spark: SparkSession = raw.spark
         self.calendar_end = calendar_end
 

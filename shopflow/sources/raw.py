@@ -60,7 +60,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 # CSV options for raw exports: RFC 4180 quoting, white space kept.  By the
 # exporter's convention an empty field is NULL, so empty text cannot be told
 # from NULL; pass ``null_value`` (for example "\\N") to the read and write
-# helpers where empty text must survive a round trip.
+# helpers where empty text must survive a round trip.  Files whose header names
+# other columns, or the same ones in another order, fail the read: Spark matches
+# the files of a folder by position.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -69,7 +71,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "enforceSchema": "false",
 }
+# For large exports: line breaks end a row even within quotes, so that many tasks
+# can share a file.  A row that holds one is malformed then, and fails the read.
+SPLIT_FILES = {"multiLine": "false", "mode": "FAILFAST"}
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
@@ -85,15 +91,20 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
 
 
 def read_raw_folder(
-    spark: SparkSession, path: str, table: str, fmt: str = "parquet", null_value: str = ""
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", null_value: str = "", split_files: bool = False
 ) -> DataFrame:
-    """Read one raw table stored at ``path`` (a file or a folder of part files)."""
+    """Read one raw table stored at ``path`` (a file or a folder of part files).
+
+    One task reads each CSV file, since quoted text may hold line breaks;
+    ``split_files`` shares large files among tasks and rejects such text.
+    """
     schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
         # Every field arrives as text; strict casts type it.
-        df = spark.read.options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
+        options = CSV_OPTIONS | {"nullValue": null_value} | (SPLIT_FILES if split_files else {})
+        df = spark.read.options(**options).csv(path)
     else:
         raise ValueError(f"unsupported raw format: {fmt}")
     return conform(df, schema, table)

@@ -2,11 +2,12 @@
 
 Both jobs read raw click-event files as they arrive, keep one aggregate row
 per key in Spark's checkpointed state store (late rows are never dropped,
-so there is no watermark), and upsert the changed rows of every micro-batch
-into a stored table as a new complete version.  A restart resumes from the
-checkpoint without losing or double-counting rows.
+so there is no watermark), and append the changed rows of every micro-batch
+to a stored table, of which readers take the newest row per key.  A restart
+resumes from the checkpoint without losing or double-counting rows;
+``compact`` keeps reads short.
 """
 
-from shopflow.streaming.jobs import stream_first_last_seen, stream_session_facts
+from shopflow.streaming.jobs import compact, stream_first_last_seen, stream_session_facts
 
-__all__ = ["stream_first_last_seen", "stream_session_facts"]
+__all__ = ["compact", "stream_first_last_seen", "stream_session_facts"]

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopflow.operators.incremental import merge_upsert
+from shopflow.operators.dedup import latest_per_key
 from shopflow.plans.facts import finish_sessions, session_partials
 from shopflow.plans.intermediate import int_events_uri_parsed
 from shopflow.plans.staging import stg_events
 from shopflow.sources.raw import CSV_OPTIONS, RAW_SCHEMAS, conform
 from shopflow.sources.tables import latest_version, read_table, write_table
 
+BATCH = "batch_id"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int | None) -> DataFrame:
     """Raw click events arriving as files in ``source`` (Parquet, or CSV typed strictly)."""
@@ -27,27 +31,42 @@ def _raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int
     return conform(reader.load(source), schema, "web_events")
 
 
-def _upsert_into(table: str, keys: list[str], finish=None):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish else batch
-        spark = batch.sparkSession
-        if latest_version(spark, table) is None:
-            write_table(rows, table)
-            return
-        stored = read_table(spark, table)
-        values = [c for c in rows.columns if c not in keys]
-        # Batch rows carry the key's complete aggregate from the state store,
-        # so they replace stored rows; re-running a batch writes the same table.
-        write_table(merge_upsert(stored, rows.select(*stored.columns), keys, values), table)
+def _newest(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The newest row of each key, with the number of the batch that wrote it."""
+    columns = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    rows = spark.read.schema(columns).parquet(f"{table}/changes")
+    if latest_version(spark, f"{table}/compacted"):
+        older = read_table(spark, f"{table}/compacted")
+        last = older.agg(F.max(BATCH)).first()[0]  # Parquet statistics answer this
+        rows = older.unionByName(rows.where(F.col(BATCH) > (-1 if last is None else last)))
+    return latest_per_key(rows, keys, [F.col(BATCH).desc()])
+
+
+def compact(spark: SparkSession, table: str, keys: list[str]) -> None:
+    """Store the newest row of each key of a stream's ``table``, while the stream rests.
+
+    Later reads take changes of later batches only, so the folders
+    ``changes/batch_id=<n>`` up to the last one may then be expired.
+    """
+    schema = spark.read.parquet(f"{table}/changes").drop(BATCH).schema
+    write_table(_newest(spark, table, keys, schema), f"{table}/compacted")
+
 
-    return upsert
+def _run(rows: DataFrame, table: str, checkpoint: str) -> None:
+    """Append the changed rows of every micro-batch to ``table``.
 
+    They carry their keys' complete aggregates from the state store, so the
+    newest row of a key is right by itself, and a batch that runs again adds
+    rows equal to those it wrote before.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        changed.write.mode("append").partitionBy(BATCH).parquet(f"{table}/changes")
 
-def _run(agg: DataFrame, table: str, checkpoint: str, keys: list[str], finish=None) -> None:
     query = (
-        agg.writeStream.outputMode("update")
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_into(table, keys, finish))
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
@@ -57,13 +76,15 @@ def _run(agg: DataFrame, table: str, checkpoint: str, keys: list[str], finish=No
 
 
 def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """The session that builds the stream.  A stream's state-store partition count is
-    fixed at its first start from ``spark.sql.shuffle.partitions``; a child session
-    sets it without touching the caller's settings."""
-    if state_partitions is None:
-        return spark
+    """A child session that builds the stream, so that the caller's settings stay as they are.
+
+    State never expires, so it lives in RocksDB, which spills to disk, instead
+    of executor memory.  A stream's state-store partition count is fixed at its
+    first start from ``spark.sql.shuffle.partitions``."""
     child = spark.newSession()
-    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    if state_partitions is not None:
+        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child
 
 
@@ -89,8 +110,8 @@ def stream_first_last_seen(
         .groupBy("user_id")
         .agg(F.min("created_at").alias("first_seen_at"), F.max("created_at").alias("last_seen_at"))
     )
-    _run(agg, table, checkpoint, ["user_id"])
-    return read_table(spark, table)
+    _run(agg, table, checkpoint)
+    return _newest(spark, table, ["user_id"], agg.schema).drop(BATCH)
 
 
 def stream_session_facts(
@@ -108,5 +129,6 @@ def stream_session_facts(
     stream_spark = _stream_session(spark, state_partitions)
     parsed = int_events_uri_parsed(stg_events(_raw_event_stream(stream_spark, source, fmt, max_files)))
     agg = parsed.groupBy("session_id", "user_id").agg(*session_partials(parsed))
-    _run(agg, table, checkpoint, ["session_id", "user_id"], finish_sessions)
-    return read_table(spark, table)
+    sessions = finish_sessions(agg)
+    _run(sessions, table, checkpoint)
+    return _newest(spark, table, ["session_id", "user_id"], sessions.schema).drop(BATCH)

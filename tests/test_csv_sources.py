@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shopflow.plans.models import ShopModels
-from shopflow.sources.raw import CSV_OPTIONS, RAW_SCHEMAS
+from shopflow.sources.raw import CSV_OPTIONS, RAW_SCHEMAS, read_raw_folder
 from tests import support
 
 MODELS = ["stg_users", "stg_orders", "stg_order_items", "stg_products", "stg_inventory_items",
@@ -41,3 +41,30 @@ def test_auto_format_prefers_parquet_and_falls_back_to_csv(spark, csv_root):
     src, out = csv_root
     assert read_raw(spark, src, "distribution_centers", "auto").count() == 10
     assert read_raw(spark, out, "distribution_centers", "auto").count() == 10
+
+
+def _centre_files(folder, *texts):
+    os.makedirs(folder)
+    for i, text in enumerate(texts):
+        with open(f"{folder}/part-{i}.csv", "w") as file:
+            file.write(text)
+
+
+def test_files_with_another_column_order_fail(spark, scratch):
+    # Made-up centres; the second file swaps latitude and longitude.
+    _centre_files(f"{scratch}/c", "id,name,latitude,longitude\n1,A,10.5,20.5\n", "id,name,longitude,latitude\n2,B,20.5,10.5\n")
+    with pytest.raises(Exception, match="CSV header"):
+        read_raw_folder(spark, f"{scratch}/c", "distribution_centers", "csv").collect()
+
+
+def test_large_files_are_split_and_reject_line_breaks_in_text(spark, scratch):
+    rows = "".join(f"{i},centre {i},1.5,2.5\n" for i in range(20000))
+    _centre_files(f"{scratch}/big", "id,name,latitude,longitude\n" + rows)
+    small = spark.newSession()
+    small.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    split = read_raw_folder(small, f"{scratch}/big", "distribution_centers", "csv", split_files=True)
+    assert split.rdd.getNumPartitions() > 1 and split.count() == 20000
+    _centre_files(f"{scratch}/broken", 'id,name,latitude,longitude\n1,"two\nlines",1.5,2.5\n')
+    assert read_raw_folder(spark, f"{scratch}/broken", "distribution_centers", "csv").first()["name"] == "two\nlines"
+    with pytest.raises(Exception, match="[Mm]alformed"):
+        read_raw_folder(spark, f"{scratch}/broken", "distribution_centers", "csv", split_files=True).collect()

@@ -101,3 +101,12 @@ def test_sessionize_keeps_rows_without_time(spark):
     df = spark.createDataFrame([(1, "v", t(1)), (2, "v", None), (3, "v", t(3))], "event_id long, visitor string, ts timestamp_ntz")
     got = {r["event_id"]: (r["session_no"], r["session_start"]) for r in sessionize(df, "visitor", "ts").collect()}
     assert got == {1: (1, t(1)), 2: (None, None), 3: (2, t(3))}
+
+
+def test_exact_quantiles_with_one_value_in_most_rows(spark):
+    import numpy as np
+
+    values = [5.0] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = [0.0, 0.004, 0.05, 0.5, 0.95, 0.999, 1.0]
+    assert exact_quantiles(df, "v", probs) == pytest.approx(list(np.quantile(values, probs)))

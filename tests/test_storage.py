@@ -32,6 +32,15 @@ def test_partitioned_table_reads_back_the_same_rows(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 202401), (2, 202402), (3, 202401)]
 
 
+def test_each_partition_has_few_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    df = spark.range(0, 4000, 1, 16).select("id", (F.col("id") % 5).alias("month"))
+    assert materialize_table(df, f"{scratch}/few", {"part": F.col("month")}).count() == 4000
+    written = [f for _, _, files in os.walk(f"{scratch}/few") for f in files if f.endswith(".parquet")]
+    assert len(written) <= 10
+
+
 def _digests(folder):
     return {
         name: hashlib.sha256(open(os.path.join(folder, name), "rb").read()).hexdigest()

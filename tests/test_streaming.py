@@ -3,7 +3,7 @@
 from shopflow.plans.facts import fct_sessions
 from shopflow.plans.intermediate import int_events_uri_parsed, int_users_inferred_in_events
 from shopflow.plans.staging import stg_events
-from shopflow.streaming import stream_first_last_seen, stream_session_facts
+from shopflow.streaming import compact, stream_first_last_seen, stream_session_facts
 from tests import support
 from tests.shop_rows import EVENTS, raw_tables
 from tests.test_incremental import LATER
@@ -39,3 +39,20 @@ def test_streams_equal_batch_models_across_restarts(spark, scratch, fmt):
     assert support.same_rows(
         support.spark_rows(sessions), support.spark_rows(expect_sessions.select(*sessions.columns))
     ) is None
+
+
+def test_a_batch_writes_only_its_own_rows_and_compaction_keeps_the_result(spark, scratch):
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/seen", f"{scratch}/ck"
+    _land(spark, source, EVENTS, "parquet")
+    stream_first_last_seen(spark, source, table, checkpoint)
+    compact(spark, table, ["user_id"])
+    one = next(e for e in LATER if e[1] is not None)
+    _land(spark, source, [one], "parquet")
+    seen = stream_first_last_seen(spark, source, table, checkpoint)
+    assert spark.read.parquet(f"{table}/changes").where("batch_id = 1").count() == 1
+    expected = int_users_inferred_in_events(stg_events(raw_tables(spark, EVENTS + [one])["web_events"]))
+    assert support.same_rows(support.spark_rows(seen), support.spark_rows(expected.select(*seen.columns))) is None
+    # a batch that was written twice, as after a failure between its write and its commit
+    spark.read.parquet(f"{table}/changes").where("batch_id = 1").write.mode("append").partitionBy("batch_id").parquet(f"{table}/changes")
+    again = stream_first_last_seen(spark, source, table, checkpoint)
+    assert support.same_rows(support.spark_rows(again), support.spark_rows(seen)) is None
