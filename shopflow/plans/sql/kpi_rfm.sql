@@ -11,7 +11,7 @@ u AS (
   FROM u
 )
 SELECT user_id, recency_days, frequency, monetary,
-       CAST(5 - len(list_filter(q.r, lambda x: x < recency_days)) AS INTEGER) AS r_score,
+       CASE WHEN recency_days IS NOT NULL THEN CAST(5 - len(list_filter(q.r, lambda x: x < recency_days)) AS INTEGER) END AS r_score,
        CAST(1 + len(list_filter(q.f, lambda x: x < frequency)) AS INTEGER) AS f_score,
        CAST(1 + len(list_filter(q.m, lambda x: x < monetary)) AS INTEGER) AS m_score
 FROM u, q
