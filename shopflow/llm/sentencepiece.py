@@ -11,9 +11,11 @@ batches; decoding turns ids back into text.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -22,7 +24,8 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
-BATCH_CHARS = 4 << 20
+BATCH_CHARS = 1 << 18
+THREADS = 2  # of each task; Spark runs a task on every core, and more threads only contend
 #: Texts on which each worker compares the rebuilt tokenizer with the original: white space, accents, bytes, digits, and marks.
 PARITY = ("", " ", "Hello world", "  two  spaces ", "naïve café — 12,5 €", "tab\tand\nline\r\n", "日本語 🙂 ​", "<s> </s> <unk>", "a▁b ▁", "x" * 50)
 
@@ -107,8 +110,12 @@ class Model:
         return [(p[0][:k], p[0][k:]) for p in ranked for k in range(1, len(p[0])) if p[0][:k] in known and p[0][k:] in known]
 
 
+@cache
 def load(path: str) -> Tokenizer:
-    """The rebuilt tokenizer of a model file, once it has given the original's ids on the sample texts."""
+    """The rebuilt tokenizer of a model file, once it has given the original's ids on the sample texts.
+
+    A worker process keeps it for its later tasks.
+    """
     from sentencepiece import SentencePieceProcessor
 
     with open(path, "rb") as file:
@@ -147,6 +154,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", keep: tuple[str
     schema = rows.drop("text").withColumns({"ids": F.array().cast("array<int>"), "decoded_equal": F.lit(None).cast("boolean")}).schema
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the library first starts its threads
         tokenizer = load(SparkFiles.get(name))
         for part in parts:
             at = 0
@@ -168,6 +176,7 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", keep: tuple[st
     rows = encoded.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(ids).alias("ids"))
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the library first starts its threads
         tokenizer = load(SparkFiles.get(name))
         for part in parts:
             texts = [None if i is None else tokenizer.decode(i, skip_special_tokens=False) for i in part.column(len(keep)).to_pylist()]
