@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from functools import cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -109,10 +110,14 @@ class Model:
         ranked = sorted((p for p in self.pieces if p[2] == NORMAL), key=lambda p: -p[1])
         return [(p[0][:k], p[0][k:]) for p in ranked for k in range(1, len(p[0])) if p[0][:k] in known and p[0][k:] in known]
 
+    def spellings(self) -> pa.Array:
+        """The UTF-8 bytes that each piece stands for."""
+        return pa.array([bytes([int(p[0][3:5], 16)]) if p[2] == BYTE else p[0].replace("▁", " ").encode() for p in self.pieces], pa.binary())
+
 
 @cache
-def load(path: str) -> Tokenizer:
-    """The rebuilt tokenizer of a model file, once it has given the original's ids on the sample texts.
+def load(path: str) -> tuple[Tokenizer, Model]:
+    """The rebuilt tokenizer of a model file, once it has given the original's ids on the sample texts, and the model.
 
     A worker process keeps it for its later tasks.
     """
@@ -120,11 +125,17 @@ def load(path: str) -> Tokenizer:
 
     with open(path, "rb") as file:
         data = file.read()
-    tokenizer, original = Model.parse(data).tokenizer(), SentencePieceProcessor(model_proto=data)
+    model = Model.parse(data)
+    tokenizer, original = model.tokenizer(), SentencePieceProcessor(model_proto=data)
     for text in PARITY:
         if (got := tokenizer.encode(text, add_special_tokens=False).ids) != (want := original.encode(text)):
             raise ValueError(f"the rebuilt tokenizer gives {got} for {text!r}, the model {want}")
-    return tokenizer
+    return tokenizer, model
+
+
+def spelt(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes that lists of ids stand for; a text's own prefix space is still in front."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values)), b"")
 
 
 def batches_of(texts: list[str]) -> Iterator[list[str]]:
@@ -155,14 +166,17 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", keep: tuple[str
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the library first starts its threads
-        tokenizer = load(SparkFiles.get(name))
+        tokenizer, model = load(SparkFiles.get(name))
+        spellings = model.spellings()
         for part in parts:
             at = 0
             for texts in batches_of(part.column(len(keep)).to_pylist()):
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                equal = [a == b for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)]
+                ids = pa.array([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pa.list_(pa.int32()))
+                given = pc.cast(part.column(len(keep)).slice(at, len(texts)), pa.binary())
+                prefix = pc.if_else(pc.equal(given, b""), b"", b" " if model.add_prefix else b"")
+                equal = pc.equal(spelt(ids, spellings), pc.binary_join_element_wise(prefix, given, b""))
                 kept = [c.slice(at, len(texts)) for c in part.columns[: len(keep)]]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.list_(pa.int32())), pa.array(equal)], names=[*names, "ids", "decoded_equal"])
+                yield pa.RecordBatch.from_arrays([*kept, ids, equal], names=[*names, "ids", "decoded_equal"])
                 at += len(texts)
 
     return rows.mapInArrow(run, schema).select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "ids", F.size("ids").cast("bigint").alias("n_tokens"), "decoded_equal")
@@ -177,7 +191,7 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", keep: tuple[st
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the library first starts its threads
-        tokenizer = load(SparkFiles.get(name))
+        tokenizer, _ = load(SparkFiles.get(name))
         for part in parts:
             texts = [None if i is None else tokenizer.decode(i, skip_special_tokens=False) for i in part.column(len(keep)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], pa.array(texts, pa.string())], names=[*names, "text"])
