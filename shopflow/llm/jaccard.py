@@ -15,6 +15,8 @@ of texts meet in all pairs:
    comparison among themselves.  For the others the leader's answers bound
    theirs: Jaccard distance obeys the triangle inequality, so sets whose
    distances from the leader differ by more than the limit cannot link.
+4. *What is left* gets lists of its own, over all elements and rarest first,
+   and two sets meet only if enough lies behind their positions in a list.
 
 Whether other sets hold an element must be known for part of the elements
 only, those with the smallest hashes, which keeps the index a fraction of the
@@ -141,14 +143,10 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     # what the leader doesn't connect, as far as its answers leave it open
     distance = F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(1 - F.col("common") / F.col("either"))
     known = led.join(answers.withColumnsRenamed({"a": "set_id", "b": "leader"}), ["set_id", "leader"], "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = stored(known.select("element", "set_id", "n", distance.alias("distance"), F.coalesce("root", "set_id").alias("root")), "placed")
+    placed = stored(known.select("element", "leader", "set_id", "n", distance.alias("distance"), F.coalesce("root", "set_id").alias("root")), "placed")
     mixed = placed.filter("distance > 0").groupBy("element").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s").select("element")
-    open_sets = placed.filter("distance > 0").join(mixed, "element")
-    x, y = open_sets.alias("x"), open_sets.alias("y")
-    near = F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - percent / 100 + 1e-9
-    sized = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    pairs = x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root")) & near & sized)
-    rest = _compared(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(), full)
+    open_sets = placed.filter("distance > 0").join(mixed, "element").groupBy("set_id").agg(F.first("n").alias("n"), F.first("root").alias("root"), F.min(F.struct("leader", "distance")).alias("answer"))
+    rest = _compared(_open_pairs(stored(_open_lists(stored(open_sets, "open"), full, percent), "open-lists"), percent), full)
     more = stored(rest.filter(linked).select("a", "b"), "links")
     if not more.isEmpty():
         roots = components(links.unionAll(more))
@@ -160,6 +158,38 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _open_lists(open_sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Index lists of the sets that are still open, with ``position`` and the list's commonest component, ``main``.
+
+    Now that few sets are left, all their elements are put in order, rarest
+    first.  A passage that very many texts share so stands behind the first
+    positions of all of them, unless it is nearly the whole text.
+    """
+    entries = full.join(open_sets.select("set_id", "root"), "set_id").select("set_id", "root", F.explode("elements").alias("element"))
+    held_by = entries.groupBy("element").agg(F.count("*").alias("held_by"), (F.min("root") < F.max("root")).alias("mixed")).filter("held_by > 1")
+    ordered = entries.join(held_by, "element").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("held_by", "element", "mixed"))).alias("elements")).join(open_sets, "set_id")
+    placed = ordered.select("set_id", "n", "root", "answer", (F.col("n") - F.size("elements")).alias("alone"), F.posexplode("elements").alias("i", "e"))
+    first = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    lists = placed.select("set_id", "n", "root", "answer", (F.col("alone") + F.col("i")).alias("position"), "e.element", "e.mixed").filter(F.col("mixed") & (F.col("position") < first))
+    return lists.join(lists.groupBy("element").agg(F.mode("root", True).alias("main")), "element")
+
+
+def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may link.
+
+    Sets of a list's main component are never paired with each other.  A pair
+    meets where its first common element stands, so what lies behind the two
+    positions must be enough for a link.
+    """
+    x, y = lists.filter("root <> main").alias("x"), lists.alias("y")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
+    behind = F.least(F.col("x.n") - F.col("x.position"), F.col("y.n") - F.col("y.position"))
+    enough = 100 * behind >= percent * (F.col("x.n") + F.col("y.n") - behind)
+    near = (F.col("x.answer.leader") != F.col("y.answer.leader")) | (F.abs(F.col("x.answer.distance") - F.col("y.answer.distance")) <= 1 - percent / 100 + 1e-9)
+    pairs = x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.root") != F.col("y.root")) & once & enough & near)
+    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def _lists_of_candidates(index: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The index lists (element, set_id, n), without elements of one set alone and those behind a set's first positions."""
     entries = index.select(F.explode("elements").alias("element"), "set_id").repartition("element").distinct()
