@@ -5,7 +5,8 @@
    (the first 4, 5, ... bytes), and those towards neutral, so an unseen
    inflection of a toxic word still counts.
 2. *Passages.*  One linear scan over a text's log-odds finds all its maximal
-   scoring segments: runs that no extension or cut improves.
+   scoring segments: runs that no extension or cut improves.  Within a segment
+   a word counts once, however often it is said; in the next it counts again.
 3. *Texts.*  In clean texts the best segment's score follows an extreme-value
    distribution that shifts with the logarithm of the length.  It is fitted on
    clean labelled texts that the words were not learnt from.  The evidence of
@@ -62,14 +63,7 @@ class Model:
             known = self.keys[place] == hashes if len(self.keys) else np.zeros(len(hashes), bool)
             at, place = at[known], place[known]
             odds[at] = (self.toxic[place] + PRIOR * odds[at]) / (self.toxic[place] + self.clean[place] + PRIOR)
-        scores = (np.log(odds / (1 - odds)) - DRIFT)[back]
-        # a word said again in the same text adds nothing
-        telling = np.flatnonzero(scores > 0)
-        text = np.searchsorted(chunk.bounds[1:], telling, "right").astype(np.uint64)
-        again = np.ones(len(telling), bool)
-        again[np.unique(mix(chunk.hashes[telling] + mix(text + np.uint64(1))), return_index=True)[1]] = False
-        scores[telling[again]] = -DRIFT
-        return scores
+        return (np.log(odds / (1 - odds)) - DRIFT)[back]
 
     def evidence(self, segments: list[tuple[int, int, float]], n_words: int) -> float:
         """Log of how much rarer than chance the segments are, all together."""
@@ -77,7 +71,6 @@ class Model:
         return sum(max(0.0, self.scale * s[2] - level) for s in segments)
 
 
-
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score), in linear time.
 
@@ -100,6 +93,36 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, high - low) for a, b, low, high in found]
 
 
+def without_repeats(segment: tuple[int, int, float], scores: np.ndarray, hashes: np.ndarray) -> tuple[int, int, float]:
+    """The segment with the score of the best run in it, where a word said again in the same run adds nothing."""
+    start, end, _ = segment
+    if end - start == 1:
+        return segment
+    places = start + np.flatnonzero(scores[start:end] > 0)
+    said = hashes[places].tolist()
+    if len(set(said)) == len(said):
+        return segment
+    gains = (scores[places] + DRIFT).tolist()
+    plain = scores[start:end].copy()
+    plain[places - start] = -DRIFT
+    total = np.concatenate(([0.0], np.cumsum(plain)))
+    before, behind = total[places - start].tolist(), total[places - start + 1].tolist()
+    best, latest = 0.0, {}  # each word's latest place, in the order of these places
+    for k, word in enumerate(said):
+        last = latest.pop(word, -1)
+        latest[word] = k
+        gain = 0.0
+        for i in reversed(latest.values()):
+            if i < last:  # a run that holds the word already is better without its end
+                break
+            gain += gains[i]
+            score = gain + behind[k] - before[i]
+            if score < 0:  # and so is one whose end costs more than it brings
+                break
+            best = max(best, score)
+    return start, end, best
+
+
 def _learn(labelled: DataFrame) -> Model:
     """``labelled``: text and toxic (0 or 1), of bounded size."""
 
@@ -137,7 +160,7 @@ def _scanned(rows: DataFrame, model: Model, kept: int) -> DataFrame:
             for chunk in words(batch.column(kept), ALPHANUMERIC):
                 scores = model.log_odds(chunk)
                 for a, b in zip(chunk.bounds[:-1].tolist(), chunk.bounds[1:].tolist()):
-                    found = segments(scores[a:b])
+                    found = [without_repeats(s, scores[a:b], chunk.hashes[a:b]) for s in segments(scores[a:b])]
                     passages = [s for s in found if model.evidence([s], b - a) > 0]
                     for column, value in zip(out, (b - a, max((s[2] for s in found), default=0.0), model.evidence(found, b - a), [dict(zip(("start", "end", "score"), s)) for s in passages])):
                         column.append(value)
