@@ -5,10 +5,11 @@ pages are trusted, hosts with blocked pages are not.  Two personalised
 PageRanks run over the host graph.  Trust follows links (whom a trusted host
 links to is likely fine); distrust runs against them (who links to a blocked
 host is likely its kind).  A host whose distrust outweighs its trust is
-blocked.
+blocked.  Both ranks spread until they are settled and every host within reach
+has its share.
 
-Hosts are joined and summed as rows, however many there are; each turn is
-written to the shared folder.
+Hosts are joined and summed as rows, however many there are; every few turns
+the ranks are written to the shared folder.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host, start of the path, and verdict; a rule covers all subdomains of its host.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-TURNS = 8
 DAMPING = 0.85
+TOLERANCE = 1e-6  # ranks are settled once they change by less in sum; all trust is 1, and so is all distrust
+TURNS_A_WRITE = 4
 THRESHOLD = 4.0  # a host is blocked if its distrust is more than so many times its trust
 
 
@@ -54,10 +56,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.unionAll(kin.select("a", "b", F.lit(1))).unionAll(kin.select("b", "a", F.lit(1))).filter("a <> b and a <> '' and b <> ''").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, turns: int = TURNS, damping: float = DAMPING) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """``trust`` and ``distrust`` of every host that seeds reach.
 
     ``links`` has a, b, n; ``seeds`` host, allowed and blocked (numbers of pages).
+    The number of turns grows with the logarithm of ``tolerance`` or, if that
+    is more, with the longest way from a seed to a host.
     """
     spark, folder = links.sparkSession, job_folder(links.sparkSession, "hosts")
     ways = links.select("a", "b", "n", F.lit("trust").alias("kind")).unionAll(links.select("b", "a", "n", F.lit("distrust")))
@@ -69,12 +73,18 @@ def propagate(links: DataFrame, seeds: DataFrame, turns: int = TURNS, damping: f
     start = start.select("host", "kind", (F.col("mass") / F.when(F.col("kind") == "trust", totals[0] or 1).otherwise(totals[1] or 1)).alias("mass"))
     start.write.parquet(f"{folder}/0")
     start = rank = spark.read.parquet(f"{folder}/0")
-    for turn in range(1, turns + 1):
-        passed = rank.withColumnRenamed("host", "a").join(ways, ["a", "kind"]).select(F.col("b").alias("host"), "kind", (damping * F.col("mass") * F.col("share")).alias("mass"))
-        rank = passed.unionAll(start.select("host", "kind", (1 - damping) * F.col("mass"))).groupBy("host", "kind").agg(F.sum("mass").alias("mass"))
-        if turn % 4 == 0 or turn == turns:
-            rank.write.parquet(f"{folder}/{turn}")
-            rank = spark.read.parquet(f"{folder}/{turn}")
+    turn, settled = 0, False
+    while not settled:
+        before = rank
+        for _ in range(TURNS_A_WRITE):
+            passed = rank.withColumnRenamed("host", "a").join(ways, ["a", "kind"]).select(F.col("b").alias("host"), "kind", (damping * F.col("mass") * F.col("share")).alias("mass"))
+            rank = passed.unionAll(start.select("host", "kind", (1 - damping) * F.col("mass"))).groupBy("host", "kind").agg(F.sum("mass").alias("mass"))
+        turn += TURNS_A_WRITE
+        rank.write.parquet(f"{folder}/{turn}")
+        rank = spark.read.parquet(f"{folder}/{turn}")
+        both = rank.unionAll(before.select("host", "kind", -F.col("mass"))).groupBy("host", "kind").agg(F.abs(F.sum("mass")).alias("change"), F.count("*").alias("n"))
+        change, reached = both.agg(F.coalesce(F.sum("change"), F.lit(0.0)), F.count(F.when(F.col("n") == 1, 1))).first()
+        settled = change < tolerance and not reached
     mass = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(mass("trust"), mass("distrust"))
 
