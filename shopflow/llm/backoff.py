@@ -15,19 +15,27 @@ with the corpus, not in size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from shopflow.llm.words import SPACED, Words, ngrams, words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 16 << 20
 
 
+def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes and words of each batch of texts."""
+    for batch in batches:
+        n = sum(len(chunk.hashes) for chunk in words(batch.column(0), SPACED))
+        yield pa.RecordBatch.from_arrays([pa.array([pc.sum(pc.binary_length(batch.column(0))).as_py() or 0], pa.int64()), pa.array([n], pa.int64())], names=["bytes", "words"])
+
+
 def _grams(chunk: Words, order: int) -> list[np.ndarray]:
     """For each n up to ``order``, the hash of the n words that end at each word; 0 where the text has no n words yet."""
     place = np.arange(len(chunk.hashes)) - np.repeat(chunk.bounds[:-1], np.diff(chunk.bounds))
@@ -65,8 +73,8 @@ def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
     """
     names = [f"keep_{i}" for i in range(len(keep))]
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    size = docs.agg(F.sum(F.octet_length(body))).first()[0]
-    blocks = max(1, -(-(size or 0) // block_bytes))
+    size, n_words = docs.select(body.alias("text")).mapInArrow(_sizes, "bytes bigint, words bigint").agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    blocks = max(1, -(-size // block_bytes))
     placed = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], body.alias("text"))
     placed = placed.withColumn("block", F.pmod(F.xxhash64(*names, "text"), F.lit(blocks)).cast("int"))
     kept = placed.drop("text", "block").schema
@@ -96,7 +104,6 @@ def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
                 out.append((np.diff(chunk.bounds), sums[chunk.bounds[1:]] - sums[chunk.bounds[:-1]]))
         return table.select(names).append_column("n_words", pa.array(np.concatenate([n for n, _ in out]))).append_column("log_score", pa.array(np.concatenate([s for _, s in out])))
 
-    n_words = max(size or 1, 1) / 6  # near enough: it shifts the scores of single words by a constant
     asked = placed.groupBy("block").applyInArrow(wanted, "part int, block int, keys array<bigint>, counts array<int>")
     answered = asked.groupBy("part").applyInArrow(totals, "part int, block int, totals array<bigint>")
     schema = kept.add("n_words", "long").add("log_score", "double")
@@ -109,7 +116,7 @@ def _limits(parts: int) -> np.ndarray:
     return np.array([min(k * 2**64 // parts, 2**64 - 1) for k in range(parts + 1)], np.uint64)
 
 
-def _log_scores(chunk: Words, grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, n_words: float) -> np.ndarray:
+def _log_scores(chunk: Words, grams: list[np.ndarray], keys: np.ndarray, counts: np.ndarray, n_words: int) -> np.ndarray:
     """The log score of each word, by the counts of all texts but its own."""
     text = np.repeat(np.arange(len(chunk.bounds) - 1, dtype=np.uint64), np.diff(chunk.bounds))
     others = []
