@@ -32,13 +32,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest id.
+    """One document of each class of near copies: the one with the smallest id, or any if none has an id.
 
-    Documents without an id or with the id of another stay only if their text is the class's first.
+    Rows are told apart by numbers of their own, so ids may be missing or
+    repeat.  Texts without words are no copies of each other and stay.
     """
-    classes = near_copies(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = _row(docs).join(classes, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return kept.select("row.*")
+    target = f"{job_folder(spark, 'numbered')}/rows"
+    _row(docs).select("row", F.monotonically_increasing_id().alias("number")).write.parquet(target)
+    rows = spark.read.parquet(target)
+    classes = near_copies(rows.select(F.col("number").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = rows.select("number", "row.doc_id").join(classes, "number").groupBy("component_id").agg(F.min(order)["number"].alias("number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
