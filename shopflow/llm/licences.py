@@ -42,11 +42,11 @@ def _words(text: str) -> Column:
 
 
 def rarity(docs: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, float]:
-    """Inverse document frequency of the template words over all of ``docs``."""
+    """Inverse document frequency of the template words over all of ``docs``, above 0 even for words that all texts hold."""
     held = docs.select(F.array_distinct(F.filter(_words(text), lambda w: w.isin(vocabulary))).alias("held"))
     counts = {w: n for w, n in held.select(F.explode("held").alias("word")).groupBy("word").count().collect()}  # a row per template word
     total = docs.count()
-    return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
+    return {w: 1 + math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
 
 def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -96,6 +96,6 @@ def _back(steps: int):
 
 def _in_place(notice: list[str], offset: int, weight: dict[str, float]):
     """The share of a notice's weight that stands where it should, for a key phrase at a place."""
-    total = sum(weight[w] for w in notice) or 1.0
+    total = sum(weight[w] for w in notice)
     word = lambda s, k: F.get("words", s + (k - offset))
     return lambda s: reduce(lambda a, b: a + b, [F.when(word(s, k) == w, weight[w]).otherwise(0.0) for k, w in enumerate(notice)]) / total
