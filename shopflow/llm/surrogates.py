@@ -1,7 +1,8 @@
 """Surrogates for personal data: every detected value is replaced by a made-up one of the same kind.
 
 Detected are e-mail addresses, IPv4 addresses, payment card and telephone
-numbers, hexadecimal secrets, and names that follow a title.  A surrogate is
+numbers, hexadecimal secrets, and names that follow a title, together with
+their repeats without a title in the same text.  A surrogate is
 drawn from a keyed hash, so the same value always gets the same surrogate
 (however it is punctuated or capitalised), and nobody can compute it without
 the key.  Numbers keep their punctuation, addresses stay addresses that reach
@@ -21,7 +22,9 @@ from shopflow.session import job_folder
 
 MALE = "Mr|Herr|Monsieur|Señor|господин|κύριος"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа|κυρία"
-_TITLE = rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE})\.?\s"
+NEUTRAL = "Dr|Prof|Doctor|Professor|Doktor|Docteur|[Дд]октор|[Пп]рофессор|[Δδ]ρ|[Κκ]αθηγητής"
+_TITLE = rf"(?<![\p{{L}}])(?:{MALE}|{FEMALE}|{NEUTRAL})\.?\s"
+_NAME = rf"(?!{_TITLE})\p{{Lu}}\p{{L}}++"
 #: Alternatives in order of precedence.
 ENTITY = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+",
@@ -30,8 +33,8 @@ ENTITY = "|".join((
     r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])",
     r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
     r"(?<![\p{L}\d])\+\d(?:[ .-]?\d){7,14}(?![\p{L}\d])",
-    rf"(?<={_TITLE})\p{{Lu}}\p{{L}}++",
-    rf"(?<={_TITLE}\p{{Lu}}\p{{L}}{{1,30}}\s)\p{{Lu}}\p{{L}}++",
+    rf"(?<={_TITLE}){_NAME}",
+    rf"(?<={_TITLE}\p{{Lu}}\p{{L}}{{1,30}}\s){_NAME}",
 ))
 #: What a text with any entity holds; much cheaper than ENTITY.
 HINT = rf"[0-9@]|{_TITLE}"
@@ -39,11 +42,18 @@ _LATIN, _CYRILLIC, _GREEK = "abdegiklmnoprstu", "абдегиклмнопрст
 MAX_DRAWS = 50
 
 
+def _with_repeats(names: Column) -> Column:
+    """ENTITY, and the text's ``names`` wherever they stand as whole words with a capital."""
+    repeats = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?=\p{Lu})(?iu:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, repeats).otherwise(F.lit(ENTITY))
+
+
 def _kind(match: Column, before: Column, behind: Column) -> Column:
     """``behind`` is what follows up to the next entity: a lone space between two names makes the first a first name."""
-    first = before.rlike(_TITLE + "$") & (behind == " ")
+    gendered = lambda titles: before.rlike(rf"(?<!\p{{L}})(?:{titles})\.?\s(?:(?:{NEUTRAL})\.?\s)*$")
+    first = gendered(f"{MALE}|{FEMALE}") & (behind == " ")
     return (F.when(match.contains("@"), "email").when(match.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), "ip").when(match.rlike("^[0-9a-f]{32,}$"), "secret")
-            .when(match.rlike(r"\d"), "number").when(first & before.rlike(rf"(?:{MALE})\.?\s$"), "male").when(first, "female").otherwise("surname"))
+            .when(match.rlike(r"\d"), "number").when(first & gendered(MALE), "male").when(first, "female").otherwise("surname"))
 
 
 def _identity(kind: Column, match: Column) -> Column:
@@ -96,16 +106,24 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     hinted = F.coalesce(column(text).rlike(HINT), F.lit(False))
     digest = F.sha2(column(text), 256)
-    pieces, matches = F.split(column(text), ENTITY, -1), F.regexp_extract_all(column(text), F.lit(ENTITY), F.lit(0))
-    found = rows.filter(hinted).select(digest.alias("digest"), computed_once(pieces).alias("pieces"), computed_once(matches).alias("matches")).filter(F.size("matches") > 0)
+    matches = lambda source, pattern: F.regexp_extract_all(source, pattern, F.lit(0))
+    found = rows.filter(hinted).select(digest.alias("digest"), column(text).alias("text"), computed_once(matches(column(text), F.lit(ENTITY))).alias("matches")).filter(F.size("matches") > 0)
+    found = found.withColumn("names", computed_once(F.array_distinct(F.filter("matches", lambda m: ~m.rlike("[0-9@]")))))
+    pattern = _with_repeats(F.col("names"))
+    every_match = F.when(F.size("names") > 0, matches(F.col("text"), pattern)).otherwise(F.col("matches"))
+    found = found.select("digest", computed_once(F.split("text", pattern, -1)).alias("pieces"), computed_once(every_match).alias("matches"))
     kinds = F.transform("matches", lambda m, i: F.struct(i.alias("position"), m.alias("match"), _kind(m, F.get("pieces", i), F.get("pieces", i + 1)).alias("kind")))
+    found = found.select("digest", computed_once(kinds).alias("kinds")).withColumn("first_names", computed_once(F.filter("kinds", lambda k: k["kind"].isin("male", "female"))))
+    # a first name said again without its title or surname is still that name
+    known = lambda k: F.get(F.filter("first_names", lambda f: F.lower(f["match"]) == F.lower(k["match"])), F.lit(0))["kind"]
+    kinds = F.transform("kinds", lambda k: F.struct(k["position"].alias("position"), k["match"].alias("match"), F.when(k["kind"] == "surname", F.coalesce(known(k), k["kind"])).otherwise(k["kind"]).alias("kind")))
     folder = job_folder(docs.sparkSession, "mentions")
     found.select("digest", F.inline(kinds)).withColumn("value", _identity(F.col("kind"), F.col("match"))).write.parquet(folder)
     mentions = docs.sparkSession.read.parquet(folder)
-    renamed = mentions.distinct().join(draw(mentions, key), ["kind", "value"]).select("digest", "position", _in_format(F.col("match"), F.col("surrogate"), F.col("kind")).alias("new"))
-    by_text = renamed.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("position", "new"))).alias("new"))
+    renamed = mentions.distinct().join(draw(mentions, key), ["kind", "value"]).select("digest", "position", F.when(F.col("kind").isin("male", "female", "surname"), F.col("match")).alias("name"), _in_format(F.col("match"), F.col("surrogate"), F.col("kind")).alias("new"))
+    by_text = renamed.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("position", "new"))).alias("new"), F.collect_set("name").alias("names"))
     joined = rows.filter(hinted).withColumn("digest", digest).join(by_text, "digest", "left")
-    rebuilt = F.array_join(F.zip_with(pieces, F.col("new"), lambda p, n: F.concat(p, F.coalesce(n["new"], F.lit("")))), "")
+    rebuilt = F.array_join(F.zip_with(F.split(column(text), _with_repeats(F.col("names")), -1), F.col("new"), lambda p, n: F.concat(p, F.coalesce(n["new"], F.lit("")))), "")
     changed = joined.select("row", F.when(F.col("new").isNotNull(), rebuilt).otherwise(column(text)).alias("new_text"), F.coalesce(F.size("new"), F.lit(0)).alias("n"))
     every = changed.unionAll(rows.filter(~hinted).select("row", column(text).alias("new_text"), F.lit(0).alias("n")))
     out = [F.col("new_text").alias(c) if c == text else column(c).alias(c) for c in docs.columns]
