@@ -11,11 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopflow.llm import backoff, decontaminate, hosts, jaccard, licences, quality, sentencepiece, surrogates, token_counts, toxicity
+from shopflow.llm import alignment, backoff, decontaminate, hosts, jaccard, licences, quality, sentencepiece, surrogates, token_counts, token_files, toxicity
 from shopflow.session import job_folder
 
 SURROGATE_KEY = "SURROGATE_KEY"  # environment variable with the secret of the surrogates
+TOKEN_COUNT_CACHE = "TOKEN_COUNT_CACHE"  # environment variable with the folder of counts that outlast a run
 TOKEN_LIMIT = 512
+DOCUMENT_END = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,11 +74,30 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of every document.  The cache is this run's own; name a lasting folder to keep it."""
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), job_folder(spark, "token-counts"))
+    """Token counts of every document.  The cache is this run's own unless TOKEN_COUNT_CACHE names a lasting shared folder."""
+    cache = os.environ.get(TOKEN_COUNT_CACHE) or job_folder(spark, "token-counts")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are."""
+    target = f"{job_folder(spark, 'alignment')}/aligned"
+    found = alignment.align(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found.select("doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_links"), "links", digest.alias("groups_sha256")).write.parquet(target)
+    stored = spark.read.parquet(target)
+    summed = alignment.link_sums(stored, alignment.link_counts(stored), ("doc_id", "n_a", "n_b", "n_links", "groups_sha256"))
+    return summed.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")  # no token is empty, so each group ends in one link
+
+
+def token_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document stands in the corpus's stream of token ids, as read back from the packed files."""
+    target = f"{job_folder(spark, 'token-ids')}/ids"
+    token_files.write_ids(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), target, end_id=DOCUMENT_END)
+    return token_files.read_ids(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85 % of their four-word shingles."""
     return jaccard.near_copies(_table(spark, folder, "documents"), shingle_words=4, percent=85)

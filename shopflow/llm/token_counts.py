@@ -12,13 +12,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from tokenizers import Tokenizer
 
-BATCH_CHARS = 4 << 20
+from shopflow.llm.segments import Encoder
+
 CACHE = "content string, tokenizer string, n_tokens bigint"
 
 
@@ -50,19 +51,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, text: str = "
     missing = texts.join(_stored(spark, cache, version), "content", "left_anti").groupBy("content").agg(F.first("text").alias("text"))
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encode = Encoder(SparkFiles.get(name))
         for part in parts:
-            counts, batch, size = [], [], 0
-            for one in part.column(1):
-                batch.append(one.as_py())
-                size += len(batch[-1])
-                if size >= BATCH_CHARS:
-                    counts += [len(e) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-                    batch, size = [], 0
-            counts += [len(e) for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([version] * len(part), pa.string()), pa.array(counts, pa.int64())], names=["content", "tokenizer", "n_tokens"])
+            for first, last, ids in encode(part.column(1)):
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(first, last - first), pa.array([version] * (last - first), pa.string()), pa.array(np.diff(ids.bounds))], names=["content", "tokenizer", "n_tokens"])
 
     missing.mapInArrow(run, CACHE).write.mode("append").parquet(cache)
     names = [f"keep_{i}" for i in range(len(keep))]

@@ -33,16 +33,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _table(separators: list[int]) -> np.ndarray:
-    """A random value per byte, the same for both cases of a letter; 0 for separators."""
+def _table(separators: list[int], cased: bool = False) -> np.ndarray:
+    """A random value per byte, the same for both cases of a letter unless ``cased``; 0 for separators."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
-    values[ord("A"): ord("Z") + 1] = values[ord("a"): ord("z") + 1]
+    if not cased:
+        values[ord("A"): ord("Z") + 1] = values[ord("a"): ord("z") + 1]
     values[separators] = 0
     return values
 
 
 #: Words between white space: ``[^\x20\x09-\x0D]+``.
 SPACED = _table([0x20, *range(0x09, 0x0E)])
+#: The same, with upper and lower case apart.
+SPACED_CASED = _table([0x20, *range(0x09, 0x0E)], cased=True)
 #: Words of letters and digits; everything outside ASCII counts as a letter: ``[^\x00-\x2F\x3A-\x60\x7B-\x7F]+``
 #: after lower-casing.
 ALPHANUMERIC = _table([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
