@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,9 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
-from shopflow.llm.segments import Encoder, Ragged, segments
+from shopflow.llm.segments import Encoder, Ragged, Remembered, encoder, segments
 from shopflow.llm.sentencepiece import Model, spelt
 
-CHUNK_BYTES = 4 << 20
 LANE = 32
 
 
@@ -55,8 +55,9 @@ class _Pieces:
         if not model.add_prefix or model.remove_extra_spaces or any("▁" in p[0].lstrip("▁") for p in model.pieces):
             raise ValueError("only models whose pieces never reach over the start of a word can be aligned")
         self.spellings, self.space = model.spellings(), self.processor.piece_to_id("▁")
+        self.distinct = Remembered(self._distinct)
 
-    def distinct(self, stretches: pa.Array) -> Ragged:
+    def _distinct(self, stretches: pa.Array) -> Ragged:
         # the model itself puts a space in front
         lists = self.processor.encode([s[1:].decode() for s in stretches.to_pylist()], num_threads=1)
         sizes = np.fromiter((len(x) or 1 for x in lists), np.int64, len(lists))
@@ -64,6 +65,11 @@ class _Pieces:
         return Ragged(values, np.concatenate(([0], np.cumsum(sizes))))
 
 
+@cache
+def _pieces(path: str) -> _Pieces:
+    return _Pieces(path)
+
+
 def _equal(ids: Ragged, spellings: pa.Array, stretches: pa.Array) -> np.ndarray:
     """Whether the tokens of each stretch spell it."""
     lists = pa.ListArray.from_arrays(pa.array(ids.bounds.astype(np.int32)), pa.array(ids.values))
@@ -123,14 +129,12 @@ def align(docs: DataFrame, a_path: str, b_path: str, text: str = "text", keep: t
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        first_encoder, second_encoder = Encoder(SparkFiles.get(a_name), plain=True), _Pieces(SparkFiles.get(b_name))
+        first_encoder, second_encoder = encoder(SparkFiles.get(a_name), plain=True), _pieces(SparkFiles.get(b_name))
         spell_a, spell_b = byte_spellings(first_encoder), second_encoder.spellings
         size_a, size_b = (pc.binary_length(s).to_numpy() for s in (spell_a, spell_b))
         texts = pa.array([f"{i}{mark}" for i in range(max(len(spell_a), len(spell_b))) for mark in (",", "|", ";", "")])
         for part in parts:
-            given = part.column(len(keep))
-            spaced = pc.if_else(pc.equal(given, ""), "", pc.binary_join_element_wise("", given, " "))
-            for chunk in segments(spaced, chunk_bytes=CHUNK_BYTES):
+            for chunk in segments(part.column(len(keep)), prefix=" "):
                 ids_a, ids_b = first_encoder.distinct(chunk.distinct), second_encoder.distinct(chunk.distinct)
                 bad = np.cumsum(np.append(0, ~(_equal(ids_a, spell_a, chunk.distinct) & _equal(ids_b, spell_b, chunk.distinct))[chunk.places]))
                 sizes = np.diff(chunk.bounds)

@@ -10,11 +10,12 @@ of texts meet in all pairs:
    agree on.  Elements that only one set holds come first here; they link to
    nothing, so a set whose first positions they fill is skipped outright, and
    so are the lists of all elements behind those positions.
-3. *Answers from a similar set.*  In each list, every set is compared with one
-   leader.  Sets that link with it are connected through it and need no further
-   comparison among themselves.  For the others the leader's answers bound
-   theirs: Jaccard distance obeys the triangle inequality, so sets whose
-   distances from the leader differ by more than the limit cannot link.
+3. *Answers from a similar set.*  Sets that share most of their lists form a
+   family.  Each is described by what it differs in from the family's centre,
+   a set of the elements that most of them hold.  Two sets differ in exactly
+   those elements that only one of the two descriptions has.  So sets near the
+   centre link without being compared, and others are compared only if they
+   differ from it in the same, mostly rare elements.
 4. *What is left* gets lists of its own, over all elements and rarest first,
    and two sets meet only if enough lies behind their positions in a list.
 
@@ -37,6 +38,7 @@ from shopflow.session import job_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+CENTRE_SETS = 15  # about so many sets of a family say what its centre is
 FILTER_BITS = 1 << 24  # of the filter that keeps texts without candidates out of the comparison; 2 MB at any input size
 
 
@@ -120,6 +122,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     included.  Null and empty texts have no shingles and link with nothing.
     Words stand between white space; A-Z count as a-z.  Rows that repeat form
     a component; rows without a doc_id count as links but never name one.
+    doc_ids are whole numbers.
     """
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "jaccard")
 
@@ -131,23 +134,23 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     sizes = index.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("n_known").alias("n_known"), F.first("limit").alias("limit"))
     lists = stored(_lists_of_candidates(index, sizes, percent), "lists")
 
-    # every set of a list against the list's leader
+    # each set goes to the family that leads most of its lists
     leaders = lists.groupBy("element").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("other")).filter("leader <> other").select("element", "leader")
-    led = lists.join(leaders, "element")
-    full = stored(_full_sets(docs, led, shingle_words), "sets")
-    answers = stored(_compared(led.filter("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct(), full), "answers")
-    linked = F.expr(f"100 * common >= {percent} * either")
-    links = answers.filter(linked).select("a", "b")
+    families = stored(lists.join(leaders, "element").groupBy("set_id").agg(F.mode("leader", True).alias("family")), "families")
+    full = stored(_full_sets(docs, families, shingle_words), "sets")
+    placed = stored(_differences(families, full, percent), "placed")
+    certain = stored(_certain_links(placed), "certain")
+    near = stored(_linked_by_differences(placed, certain, percent), "near")
+    links = certain.select("a", "b").unionAll(near)
     roots = stored(components(links), "roots")
 
-    # what the leader doesn't connect, as far as its answers leave it open
-    distance = F.when(F.col("set_id") == F.col("leader"), 0.0).otherwise(1 - F.col("common") / F.col("either"))
-    known = led.join(answers.withColumnsRenamed({"a": "set_id", "b": "leader"}), ["set_id", "leader"], "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = stored(known.select("element", "leader", "set_id", "n", distance.alias("distance"), F.coalesce("root", "set_id").alias("root")), "placed")
-    mixed = placed.filter("distance > 0").groupBy("element").agg(F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s").select("element")
-    open_sets = placed.filter("distance > 0").join(mixed, "element").groupBy("set_id").agg(F.first("n").alias("n"), F.first("root").alias("root"), F.min(F.struct("leader", "distance")).alias("answer"))
-    rest = _compared(_open_pairs(stored(_open_lists(stored(open_sets, "open"), full, percent), "open-lists"), percent), full)
-    more = stored(rest.filter(linked).select("a", "b"), "links")
+    # what is left between families, and of sets that differ much from their family's centre
+    known = lists.select("element", "set_id").join(placed.drop("difference").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "set_id")
+    settled = (F.min("root") == F.max("root")) | ((F.min("family") == F.max("family")) & F.every("close"))
+    mixed = known.groupBy("element").agg(settled.alias("settled")).filter("not settled").select("element")
+    open_sets = known.join(mixed, "element").drop("element").distinct()
+    pairs = _open_pairs(stored(_open_lists(stored(open_sets, "open"), full, percent), "open-lists"), percent)
+    more = stored(_compared(pairs, full).filter(f"100 * common >= {percent} * either").select("a", "b"), "links")
     if not more.isEmpty():
         roots = components(links.unionAll(more))
 
@@ -158,6 +161,60 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _differences(families: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """set_id, family, size ``n``, ``distance`` from the family's centre, and where ``close``, the ``difference`` itself.
+
+    The centre holds what more than half of some CENTRE_SETS sets of the family
+    hold.  Which sets those are changes how much is pruned later, never what is
+    found.  ``excess`` is at most 0 in sum for two sets that link even if all
+    their differences are different ones.
+    """
+    members = families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family")
+    some = members.filter((F.col("size") > 1) & (F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / CENTRE_SETS)) == 0)).select("family", "set_id")
+    asked = some.groupBy("family").agg(F.count("*").alias("asked"))
+    held = some.join(full, "set_id").select("family", F.explode("elements").alias("element")).groupBy("family", "element").agg(F.count("*").alias("held"))
+    centres = held.join(asked, "family").filter("2 * held > asked").groupBy("family").agg(F.collect_list("element").alias("centre"))
+    both = families.join(full, "set_id").join(centres, "family", "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<bigint>")))
+    common = F.size(F.array_intersect("elements", "centre"))
+    sized = both.select("set_id", "family", "elements", "centre", F.size("elements").alias("n"), (F.size("elements") + F.size("centre") - 2 * common).alias("distance"))
+    close = 2 * F.col("distance") <= F.col("n")
+    difference = F.when(close, F.concat(F.array_except("elements", "centre"), F.array_except("centre", "elements")))
+    excess = (100 + percent) * F.col("distance").cast("bigint") - (100 - percent) * F.col("n")
+    return sized.select("set_id", "family", "n", "distance", close.alias("close"), excess.alias("excess"), difference.alias("difference"))
+
+
+def _certain_links(placed: DataFrame) -> DataFrame:
+    """Links (a, b) of close sets with the set of their family that is nearest to the centre, ``b``.
+
+    If any two sets of a family are near enough to the centre to link whatever
+    they differ in, both link with that one.
+    """
+    nearest = placed.filter("close").groupBy("family").agg(F.min(F.struct("excess", "set_id")).alias("nearest"))
+    return placed.filter("close").join(nearest, "family").filter("set_id <> nearest.set_id and excess + nearest.excess <= 0").select(F.col("set_id").alias("a"), F.col("nearest.set_id").alias("b"))
+
+
+def _linked_by_differences(placed: DataFrame, certain: DataFrame, percent: int) -> DataFrame:
+    """All other links (a, b) between close sets of one family, unless certain links connect the two.
+
+    Such sets must differ from the centre in the same elements.  Those are few
+    and mostly rare, unlike the elements that near copies share.
+    """
+    inner = certain.select("a").unionAll(certain.select("b")).distinct().select(F.col("a").alias("set_id"), F.lit(True).alias("inner"))
+    rows = placed.filter("close and distance > 0").join(inner, "set_id", "left").withColumn("inner", F.coalesce("inner", F.lit(False)))
+    entries = rows.select("family", "set_id", "inner", F.explode("difference").alias("element"))
+    held_by = entries.groupBy("family", "element").agg(F.count("*").alias("held_by"), F.every("inner").alias("done")).filter("held_by > 1")
+    ordered = entries.join(held_by, ["family", "element"]).groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("held_by", "element", "done"))).alias("elements")).join(rows.drop("difference"), "set_id")
+    placed_at = ordered.select("set_id", "family", "inner", "distance", "excess", (F.col("distance") - F.size("elements")).alias("alone"), F.posexplode("elements").alias("i", "e"))
+    lists = placed_at.filter("not e.done").select("set_id", "family", "inner", "excess", "e.element", (F.col("distance") - F.col("alone") - F.col("i")).alias("behind"))
+    x, y = lists.filter("not inner").alias("x"), lists.alias("y")
+    enough = 2 * (100 + percent) * F.least("x.behind", "y.behind") >= F.col("x.excess") + F.col("y.excess")
+    once = F.col("y.inner") | (F.col("x.set_id") < F.col("y.set_id"))
+    pairs = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.element") == F.col("y.element")) & once & enough).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    left = pairs.join(placed.select(F.col("set_id").alias("a"), F.col("excess").alias("excess_a"), F.col("difference").alias("of_a")), "a")
+    both = left.join(placed.select(F.col("set_id").alias("b"), F.col("excess").alias("excess_b"), F.col("difference").alias("of_b")), "b")
+    return both.filter(2 * (100 + percent) * F.size(F.array_intersect("of_a", "of_b")) >= F.col("excess_a") + F.col("excess_b")).select("a", "b")
+
+
 def _open_lists(open_sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Index lists of the sets that are still open, with ``position`` and the list's commonest component, ``main``.
 
@@ -168,25 +225,29 @@ def _open_lists(open_sets: DataFrame, full: DataFrame, percent: int) -> DataFram
     entries = full.join(open_sets.select("set_id", "root"), "set_id").select("set_id", "root", F.explode("elements").alias("element"))
     held_by = entries.groupBy("element").agg(F.count("*").alias("held_by"), (F.min("root") < F.max("root")).alias("mixed")).filter("held_by > 1")
     ordered = entries.join(held_by, "element").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("held_by", "element", "mixed"))).alias("elements")).join(open_sets, "set_id")
-    placed = ordered.select("set_id", "n", "root", "answer", (F.col("n") - F.size("elements")).alias("alone"), F.posexplode("elements").alias("i", "e"))
+    kept = ("set_id", "n", "root", "family", "distance", "close")
+    placed = ordered.select(*kept, (F.col("n") - F.size("elements")).alias("alone"), F.posexplode("elements").alias("i", "e"))
     first = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
-    lists = placed.select("set_id", "n", "root", "answer", (F.col("alone") + F.col("i")).alias("position"), "e.element", "e.mixed").filter(F.col("mixed") & (F.col("position") < first))
+    lists = placed.select(*kept, (F.col("alone") + F.col("i")).alias("position"), "e.element", "e.mixed").filter(F.col("mixed") & (F.col("position") < first))
     return lists.join(lists.groupBy("element").agg(F.mode("root", True).alias("main")), "element")
 
 
 def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may link.
 
-    Sets of a list's main component are never paired with each other.  A pair
-    meets where its first common element stands, so what lies behind the two
-    positions must be enough for a link.
+    Sets of a list's main component are never paired with each other, nor are
+    close sets of one family, whose links are known.  A pair meets where its
+    first common element stands, so what lies behind the two positions must be
+    enough for a link; and two sets can't link if their distances from a common
+    centre differ by more than the sets may.
     """
     x, y = lists.filter("root <> main").alias("x"), lists.alias("y")
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
     behind = F.least(F.col("x.n") - F.col("x.position"), F.col("y.n") - F.col("y.position"))
     enough = 100 * behind >= percent * (F.col("x.n") + F.col("y.n") - behind)
-    near = (F.col("x.answer.leader") != F.col("y.answer.leader")) | (F.abs(F.col("x.answer.distance") - F.col("y.answer.distance")) <= 1 - percent / 100 + 1e-9)
-    pairs = x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.root") != F.col("y.root")) & once & enough & near)
+    apart = (100 + percent) * F.abs(F.col("x.distance") - F.col("y.distance")) > (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    known = (F.col("x.family") == F.col("y.family")) & ((F.col("x.close") & F.col("y.close")) | apart)
+    pairs = x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.root") != F.col("y.root")) & once & enough & ~known)
     return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 

@@ -3,8 +3,8 @@
 Encoders that split texts before they merge never merge over the start of a
 run of white space.  A text may therefore be cut there: the ids of the
 stretches, joined, are the ids of the text.  Natural text repeats most of its
-stretches, so a batch is encoded by encoding each different one once and
-looking the rest up, all in Arrow and numpy.
+stretches, so only stretches not met lately are encoded; the others are looked
+up, all in Arrow and numpy.
 
 A cut stands before a space whose predecessor isn't white space.  Where that
 can't be told from a few bytes, no cut is made, which is always safe.
@@ -16,16 +16,18 @@ import json
 import os
 import re
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 TOGETHER = 256  # stretches encoded as one string
+KEPT_STRETCHES, KEPT_BYTES = 1 << 19, 32 << 20  # what a worker remembers at most
 
 
 @dataclass
@@ -57,21 +59,24 @@ class Segments:
     bounds: np.ndarray
 
 
-def segments(column: pa.Array, marks: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Segments]:
+def segments(column: pa.Array, marks: bool = False, prefix: str = "") -> Iterator[Segments]:
     """The stretches of all texts of a string column, chunk by chunk; null counts as empty.
 
     ``marks`` also cuts between a letter a-z or A-Z and a full stop or comma,
     for tokenizers that take letters and marks apart before they merge.
+    ``prefix`` is put in front of every text that isn't empty.
     """
-    column = pc.fill_null(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column, "").cast(pa.large_binary())
-    if not len(column):
-        return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2] else np.empty(0, np.uint8)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, "right")) - 1)
-        yield _cut(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first], first, last, marks)
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK_BYTES, "right")))
+        texts = pc.fill_null(column.slice(first, last - first), "")
+        if prefix:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(prefix, texts, ""))
+        texts = texts.cast(pa.large_binary())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
+        yield _cut(data, offsets - offsets[0], first, last, marks)
         first = last
 
 
@@ -100,6 +105,31 @@ def text_ids(chunk: Segments, ids: Ragged) -> Ragged:
     return Ragged(found.values, found.bounds[chunk.bounds])
 
 
+class Remembered:
+    """Ids of stretches by ``encode``, which is asked for those only that weren't met lately."""
+
+    def __init__(self, encode: Callable[[pa.Array], Ragged]):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids = pa.array([], pa.large_binary()), Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+
+    def __call__(self, stretches: pa.Array) -> Ragged:
+        if len(self.known) > KEPT_STRETCHES or self.known.nbytes > KEPT_BYTES:
+            self._forget()
+        places = pc.index_in(stretches, value_set=self.known)
+        missing = places.is_null()
+        new = stretches.filter(missing)
+        if len(new):
+            found = self.encode(new)
+            self.ids = Ragged(np.concatenate((self.ids.values, found.values)), np.concatenate((self.ids.bounds, self.ids.bounds[-1] + found.bounds[1:])))
+        which = places.fill_null(0).to_numpy().astype(np.int64)
+        which[missing.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        return self.ids.take(which)
+
+
 class Encoder:
     """A tokenizer file of the ``tokenizers`` library, for whole columns of texts.
 
@@ -118,6 +148,7 @@ class Encoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
         self.separator = next(iter(special), None)
         self.special = "|".join(map(re.escape, special if plain else special[:1]))
+        self.distinct = Remembered(self._distinct)
         self.cuts = self.separator is not None and len(special) == len(self.tokenizer.get_added_tokens_decoder()) and _splits_words(json.loads(self.tokenizer.to_str()))
 
     def __call__(self, column: pa.Array) -> Iterator[tuple[int, int, Ragged]]:
@@ -134,7 +165,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = self.plain
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def distinct(self, stretches: pa.Array) -> Ragged:
+    def _distinct(self, stretches: pa.Array) -> Ragged:
         """The ids of each stretch.
 
         Many are encoded as one string with a special token between them,
@@ -159,6 +190,12 @@ class Encoder:
         return out
 
 
+@cache
+def encoder(path: str, plain: bool = False) -> Encoder:
+    """The encoder of a file; a worker process keeps it, and what it remembers, for its later tasks."""
+    return Encoder(path, plain)
+
+
 def _ragged(lists: list[np.ndarray]) -> Ragged:
     return Ragged(np.concatenate([*lists, np.empty(0, np.int32)]), np.concatenate(([0], np.cumsum([len(x) for x in lists], dtype=np.int64))))
 

@@ -18,7 +18,7 @@ import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopflow.llm.segments import Encoder
+from shopflow.llm.segments import encoder
 
 CACHE = "content string, tokenizer string, n_tokens bigint"
 
@@ -51,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, text: str = "
     missing = texts.join(_stored(spark, cache, version), "content", "left_anti").groupBy("content").agg(F.first("text").alias("text"))
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(SparkFiles.get(name))
+        encode = encoder(SparkFiles.get(name))
         for part in parts:
             for first, last, ids in encode(part.column(1)):
                 yield pa.RecordBatch.from_arrays([part.column(0).slice(first, last - first), pa.array([version] * (last - first), pa.string()), pa.array(np.diff(ids.bounds))], names=["content", "tokenizer", "n_tokens"])

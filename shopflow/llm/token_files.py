@@ -19,7 +19,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.llm import simple8b
-from shopflow.llm.segments import Encoder
+from shopflow.llm.segments import encoder
 
 BLOCK_IDS = 1 << 18
 
@@ -49,7 +49,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int | N
     key = ordered.schema["doc_id"].dataType.simpleString()
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before, part_id = Encoder(SparkFiles.get(name)), 0, TaskContext.get().partitionId()
+        encode, before, part_id = encoder(SparkFiles.get(name)), 0, TaskContext.get().partitionId()
         for part in parts:
             for first, last, ids in encode(part.column(1)):
                 values, bounds = _with_ends(ids.values, ids.bounds, end_id)
