@@ -27,6 +27,8 @@ from shopflow.llm.words import SPACED, Words, ngrams, words
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 16 << 20
+KEY_BYTES = 7  # of an n-gram's hash
+_KEY = np.uint64(2**64 - 2 ** (64 - 8 * KEY_BYTES))
 
 
 def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +44,7 @@ def _grams(chunk: Words, order: int) -> list[np.ndarray]:
     out = []
     for n in range(1, order + 1):
         g = np.zeros(len(chunk.hashes), np.uint64)
-        g[n - 1:] = ngrams(chunk.hashes, n) | np.uint64(1)
+        g[n - 1:] = (ngrams(chunk.hashes, n) | ~_KEY + np.uint64(1)) & _KEY  # never 0
         g[place < n - 1] = 0
         out.append(g)
     return out
@@ -65,6 +67,17 @@ def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values).cast(kind))
 
 
+def _by_plane(keys: np.ndarray) -> bytes:
+    """Sorted keys as all their first bytes, then all their second ones, and so on; the upper bytes of neighbours agree and compress to nothing."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // KEY_BYTES, 8), np.uint8)
+    out[:, :KEY_BYTES] = np.frombuffer(packed, np.uint8).reshape(KEY_BYTES, -1).T
+    return out.reshape(-1).view(">u8").astype(np.uint64)
+
+
 def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",), order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``keep`` with ``n_words``, ``log_score`` (sum of natural logs) and ``perplexity`` of every text.
 
@@ -82,11 +95,12 @@ def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
     def wanted(key: tuple, table: pa.Table) -> pa.Table:
         keys, counts = _counted(table["text"], order)
         cuts = np.searchsorted(keys, _limits(blocks))
-        parts = np.arange(blocks, dtype=np.int32)
-        return pa.table({"part": parts, "block": pa.array([key[0].as_py()] * blocks, pa.int32()), "keys": _lists(keys.view(np.int64), cuts, pa.int64()), "counts": _lists(counts, cuts, pa.int32())})
+        parts = np.flatnonzero(np.diff(cuts))  # none gets an empty row, so there are never more rows than n-grams
+        packed = pa.array([_by_plane(keys[cuts[p]: cuts[p + 1]]) for p in parts], pa.binary())
+        return pa.table({"part": parts.astype(np.int32), "block": pa.array([key[0].as_py()] * len(parts), pa.int32()), "keys": packed, "counts": _lists(counts, np.append(cuts[parts], cuts[-1]), pa.int32())})
 
     def totals(key: tuple, table: pa.Table) -> pa.Table:
-        asked = [(k.values.to_numpy().view(np.uint64), n.values.to_numpy()) for k, n in zip(table["keys"], table["counts"])]
+        asked = [(_from_planes(k.as_py()), n.values.to_numpy()) for k, n in zip(table["keys"], table["counts"])]
         keys, counts = _added(asked)
         answers = [counts[np.searchsorted(keys, k)] for k, _ in asked]
         cuts = np.concatenate(([0], np.cumsum([len(a) for a in answers])))
@@ -104,7 +118,7 @@ def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
                 out.append((np.diff(chunk.bounds), sums[chunk.bounds[1:]] - sums[chunk.bounds[:-1]]))
         return table.select(names).append_column("n_words", pa.array(np.concatenate([n for n, _ in out]))).append_column("log_score", pa.array(np.concatenate([s for _, s in out])))
 
-    asked = placed.groupBy("block").applyInArrow(wanted, "part int, block int, keys array<bigint>, counts array<int>")
+    asked = placed.groupBy("block").applyInArrow(wanted, "part int, block int, keys binary, counts array<int>")
     answered = asked.groupBy("part").applyInArrow(totals, "part int, block int, totals array<bigint>")
     schema = kept.add("n_words", "long").add("log_score", "double")
     result = placed.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(scored, schema)
