@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,22 @@ def default_calendar_end(today: dt.date | None = None) -> dt.date:
 
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date | None = None) -> DataFrame:
     """One row per calendar day from ``start`` through ``end`` inclusive."""
-    end = end or default_calendar_end()
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date")
-    )
+    return _calendar(spark.range(1).select(F.lit(start).alias("first"), F.lit(end or default_calendar_end()).alias("last")))
+
+
+def dim_date_of(*facts: DataFrame) -> DataFrame:
+    """One row per calendar day from the first to the last that any ``*_date_key`` column of ``facts`` holds."""
+    spans = []
+    for fact in facts:
+        keys = [F.col(c) for c in fact.columns if c.endswith("_date_key")]
+        spans.append(fact.agg(F.least(*[F.min(k) for k in keys], F.lit(None)).alias("first"), F.greatest(*[F.max(k) for k in keys], F.lit(None)).alias("last")))
+    day = lambda key: F.make_date((key / 10000).cast("int"), (key / 100 % 100).cast("int"), (key % 100).cast("int"))
+    return _calendar(reduce(DataFrame.unionByName, spans).agg(day(F.min("first")).alias("first"), day(F.max("last")).alias("last")).where("first is not null"))
+
+
+def _calendar(span: DataFrame) -> DataFrame:
+    """The days of one row's span, with their labels."""
+    days = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("date"))
     d = F.col("date")
     iso_dow = F.pmod(F.dayofweek(d) + 5, 7)  # Monday 0 .. Sunday 6
     ja = F.element_at(F.array(*[F.lit(x) for x in JA_WEEKDAYS]), (iso_dow + 1).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.incremental import first_last_seen
@@ -56,3 +56,9 @@ def int_users_inferred_in_events(events: DataFrame) -> DataFrame:
 def int_users_inferred_in_orders(orders: DataFrame) -> DataFrame:
     """First and last order time per user id found in staged orders (full build)."""
     return first_last_seen(orders, "user_id", "created_at")
+
+
+def visitor_key() -> Column:
+    """Who a click came from: ``u:<user>``, or ``a:<ip>|<browser>`` if nobody was logged in."""
+    anonymous = F.concat(F.lit("a:"), F.coalesce("ip_address", F.lit("")), F.lit("|"), F.coalesce("browser_name", F.lit("")))
+    return F.when(F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id").cast("string"))).otherwise(anonymous)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.sessions import sessionize
-from shopflow.plans import audits, build, checks, facts, kpis
+from shopflow.plans import audits, build, checks, customers, dims, facts, history, kpis, loading
+from shopflow.plans.intermediate import visitor_key
 from shopflow.plans.models import ShopModels
 from shopflow.sources.raw import RAW_SCHEMAS, read_raw
 from shopflow.sources.sample import sample_rows
+from shopflow.sources.tables import read_table, write_table
 from shopflow.session import job_folder
 
 
@@ -106,7 +108,63 @@ def inventory_snapshot_as_of(spark: SparkSession, root: str, as_of: str = "2023-
     return facts.inventory_snapshot_as_of(_m(spark, root).stg_inventory_items, as_of)
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """A calendar over every day that the facts refer to."""
+    m = _m(spark, root)
+    return dims.dim_date_of(m.fct_orders, m.fct_order_items, m.fct_inventory_items, m.fct_pageviews, m.fct_sessions, m.fct_purchase_funnels)
+
+
+# customers over time
+def order_items_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with the customer's attributes as they were when the order was placed."""
+    m = _m(spark, root)
+    return history.order_items_at_purchase(m.stg_orders, m.stg_order_items, m.raw["user_history"])
+
+
+def user_history_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The account history brought up to date with the current user export, stored for the next run."""
+    raw, table = _m(spark, root).raw, f"{job_folder(spark, 'history')}/user_history"
+    write_table(history.refreshed_history(raw["shop_users"], raw["user_history"]), table)
+    return read_table(spark, table)
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer, over all accounts with the same email: orders and site visits side by side."""
+    m = _m(spark, root)
+    return customers.customer_profile(m.raw["shop_users"], m.fct_orders, m.fct_sessions)
+
+
+def order_load_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw orders and lines loaded where valid, and the reasons why the others were set aside."""
+    raw, folder = _m(spark, root).raw, job_folder(spark, "order-load")
+    loading.load_orders(raw["shop_orders"], raw["order_items"], raw["inventory_items"], raw["products"], folder)
+    return loading.rejections(loading.read_load(spark, folder))
+
+
 # KPIs
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.products_bought_together(_m(spark, root).fct_order_items)
+
+
+def kpi_daily_sales_by_dimension(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return kpis.kpi_daily_sales_by_dimension(m.fct_order_items, m.dim_users, m.dim_products, m.dim_distribution_centers)
+
+
+def kpi_repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    return customers.kpi_repeat_purchase_interval(_m(spark, root).fct_orders)
+
+
+def kpi_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return kpis.kpi_acquisition_cost(m.raw["marketing_spend"], m.fct_orders, m.dim_users)
+
+
+def kpi_visits_by_user_type(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return kpis.kpi_visits_by_user_type(m.fct_sessions, m.dim_users)
+
+
 def kpi_gmv(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     return kpis.kpi_gmv(_m(spark, root).fct_order_items, grain)
 
@@ -240,14 +298,7 @@ def audit_purchases_vs_orders(spark: SparkSession, root: str) -> DataFrame:
 def sessionize_events(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions per visitor (``u:<user>`` or ``a:<ip>|<browser>``) after a gap of more
     than ``gap_minutes``; the upstream session id is ignored."""
-    events = _m(spark, root).stg_events
-    visitor = F.when(
-        F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id").cast("string"))
-    ).otherwise(
-        F.concat(F.lit("a:"), F.coalesce(F.col("ip_address"), F.lit("")), F.lit("|"),
-                 F.coalesce(F.col("browser_name"), F.lit("")))
-    )
-    keyed = events.select("event_id", visitor.alias("visitor_key"), "created_at")
+    keyed = _m(spark, root).stg_events.select("event_id", visitor_key().alias("visitor_key"), "created_at")
     out = sessionize(keyed, "visitor_key", "created_at", gap_seconds=gap_minutes * 60)
     return out.select("event_id", "visitor_key", "session_no", "session_start")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.time import iso_week_label, year_month, year_month_day
+from shopflow.functions.time import date_key, iso_week_label, year_month, year_month_day
 from shopflow.operators.quantiles import exact_quantiles
 from shopflow.session import checkpoint_root
 
@@ -635,3 +635,81 @@ def user_month_summary(orders: DataFrame) -> DataFrame:
         F.sum("order_total_sale").alias("revenue"),
         F.sum("order_gross_profit").alias("gross_profit"),
     )
+
+
+# --- dimensions side by side, baskets, acquisition ---------------------------
+
+def kpi_daily_sales_by_dimension(order_items: DataFrame, users: DataFrame, products: DataFrame, centers: DataFrame) -> DataFrame:
+    """Daily sales by customer country, product category and distribution centre, with days without sales as zero.
+
+    Lines are summed per day and key before they meet a dimension.  The grid of
+    members and days is added as rows of zeros and summed up with the sales, so
+    it needs no join.
+    """
+    lines = order_items.where(F.col("order_item_id").isNotNull())
+
+    def by(dimension: str, key: str, table: DataFrame, table_key: str, member: str) -> DataFrame:
+        daily = lines.groupBy(F.col(key).alias("key"), "created_date_key").agg(F.sum("sale_price").alias("gmv"), F.count(F.lit(1)).alias("lines"))
+        named = daily.join(table.select(F.col(table_key).alias("key"), F.col(member).alias("member")), "key", "left")
+        return named.select(F.lit(dimension).alias("dimension"), F.coalesce("member", F.lit(UNKNOWN_CHANNEL)).alias("member"), F.col("created_date_key").alias("date_key"), "gmv", "lines")
+
+    sales = (
+        by("country", "user_id", users, "user_id", "country")
+        .unionByName(by("category", "product_id", products, "product_id", "category"))
+        .unionByName(by("center", "product_distribution_center_id", centers, "product_distribution_center_id", "product_distribution_center_name"))
+        .groupBy("dimension", "member", "date_key").agg(F.sum("gmv").alias("gmv"), F.sum("lines").alias("lines"))
+    )
+    span = lines.agg(F.min("created_date_key").alias("first"), F.max("created_date_key").alias("last"))
+    days = span.select(F.explode(F.sequence(_created_date("first"), _created_date("last"))).alias("day")).agg(F.collect_list(date_key(F.col("day")))).scalar()
+    grid = sales.select("dimension", "member").distinct().select("dimension", "member", F.explode(days).alias("date_key"), F.lit(0.0).alias("gmv"), F.lit(0).cast("bigint").alias("lines"))
+    return sales.unionByName(grid).where(F.col("date_key").isNotNull()).groupBy("dimension", "member", "date_key").agg(F.coalesce(F.sum("gmv"), F.lit(0.0)).alias("gmv"), F.sum("lines").alias("lines"))
+
+
+def products_bought_together(order_items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than by chance (``lift``).
+
+    A product counts once per order.  Pairs are counted where they are formed,
+    so the shuffle carries partial counts.
+    """
+    held = order_items.where(F.col("order_item_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    a, b = held.withColumnRenamed("product_id", "product_a"), held.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = order_items.where(F.col("order_item_id").isNotNull()).agg(F.count_distinct("order_id")).scalar()
+    known = pairs.join(orders.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a").join(orders.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return known.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def kpi_acquisition_cost(spend: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Marketing spend beside new buyers and revenue, per acquisition channel and month.
+
+    Spend and orders are totalled apart; the two meet as rows of one sum.
+    """
+    dated = orders.where(F.col("created_date_key").isNotNull())
+    registered = users.where(F.col("user_type") == "registered").select("user_id", "traffic_source")
+    monthly = dated.groupBy("user_id", _month_of_key("created_date_key").alias("year_month")).agg(F.sum("order_total_sale").alias("revenue"))
+    is_first = F.col("user_id").isNotNull() & (F.col("year_month") == F.min("year_month").over(Window.partitionBy("user_id", F.when(F.col("user_id").isNull(), F.col("year_month")))))
+    bought = monthly.withColumn("new_buyers", is_first.cast("bigint")).join(registered, "user_id", "left").select("traffic_source", "year_month", F.lit(0.0).alias("spend"), "new_buyers", "revenue")
+    spent = spend.select("traffic_source", year_month(F.col("spent_at")).alias("year_month"), F.col("amount").alias("spend"), F.lit(0).cast("bigint").alias("new_buyers"), F.lit(0.0).alias("revenue"))
+    channel = F.coalesce("traffic_source", F.lit(UNKNOWN_CHANNEL)).alias("channel")
+    sums = [F.coalesce(F.sum(c), F.lit(z)).alias(c) for c, z in (("spend", 0.0), ("new_buyers", 0), ("revenue", 0.0))]
+    return spent.unionByName(bought).groupBy(channel, "year_month").agg(*sums).select(
+        "channel", "year_month", "spend", "new_buyers", F.when(F.col("new_buyers") > 0, F.col("spend") / F.col("new_buyers")).alias("cost_per_new_buyer"), "revenue"
+    )
+
+
+def kpi_visits_by_user_type(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """Daily visits of registered, inferred and unknown visitors, each as a series of its own.
+
+    The number of people behind unknown visits can't be known and stays NULL.
+    """
+    per_user = sessions.join(users.select("user_id", "user_type"), "user_id", "left")
+    per_visit = per_user.groupBy("started_date_key", "user_type", "session_id").agg(F.sum("page_view_count").alias("page_views"), F.max("has_purchase").alias("has_purchase"))
+    visits = per_visit.groupBy("started_date_key", "user_type").agg(F.count(F.lit(1)).alias("sessions"), F.sum("page_views").alias("page_views"), F.count_if("has_purchase").alias("purchase_sessions"))
+    people = per_user.select("started_date_key", "user_type", "user_id").distinct().groupBy("started_date_key", "user_type").agg(F.count(F.lit(1)).alias("n"))
+    both = visits.join(people, ["started_date_key", "user_type"])
+    return both.select(
+        "started_date_key", "user_type", "sessions", "page_views", "purchase_sessions", _ratio(F.col("purchase_sessions"), F.col("sessions")).alias("purchase_rate"),
+        F.when(F.col("user_type") != "unknown", F.col("n")).alias("active_users"),
+    )

@@ -117,7 +117,7 @@ fct_inventory_items AS (
          CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS created_date_key,
          inventory_item_cost,
          CAST(strftime(sold_at, '%Y%m%d') AS INTEGER) AS sold_date_key,
-         CAST(CAST(coalesce(sold_at, (SELECT max(t) FROM (SELECT unnest([created_at, sold_at]) AS t FROM stg_inventory_items))) AS DATE)
+         CAST(CAST(coalesce(sold_at, (SELECT greatest(max(created_at), max(sold_at)) FROM stg_inventory_items)) AS DATE)
               - CAST(created_at AS DATE) AS INTEGER) AS days_in_stock,
          sold_at IS NOT NULL AS is_sold
   FROM stg_inventory_items

@@ -21,7 +21,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-# The seven raw exports with the columns the models use, in the exporter's order.
+# The raw exports with the columns the models use, in the exporter's order.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "distribution_centers": _schema(("id", _L), ("name", _S), ("latitude", _D), ("longitude", _D)),
     "products": _schema(
@@ -55,6 +55,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("ip_address", _S), ("city", _S), ("state", _S), ("postal_code", _S), ("browser", _S),
         ("traffic_source", _S), ("uri", _S), ("event_type", _S),
     ),
+    "user_history": _schema(
+        ("id", _L), ("user_id", _L), ("valid_from", _TS), ("valid_to", _TS),
+        ("country", _S), ("state", _S), ("city", _S), ("traffic_source", _S),
+    ),
+    "marketing_spend": _schema(("id", _L), ("spent_at", _TS), ("traffic_source", _S), ("campaign", _S), ("amount", _D)),
 }
 
 # CSV options for raw exports: RFC 4180 quoting, white space kept.  By the
@@ -104,12 +109,30 @@ def read_raw_folder(
     elif fmt == "csv":
         # Every field arrives as text; strict casts type it.
         options = CSV_OPTIONS | {"nullValue": null_value} | (SPLIT_FILES if split_files else {})
-        df = spark.read.options(**options).csv(path)
+        df = _unescaped(spark.read.options(**options).csv(path), null_value)
     else:
         raise ValueError(f"unsupported raw format: {fmt}")
     return conform(df, schema, table)
 
 
+def _marked(df: DataFrame, marker: str, change) -> DataFrame:
+    """``df`` with ``change`` applied to texts that are ``marker`` behind any number of backslashes."""
+    if not marker:
+        return df
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    like = lambda c: c.endswith(marker) & (F.translate(F.left(c, F.length(c) - len(marker)), "\\", "") == "")
+    return df.select(*[F.when(like(F.col(c)), change(F.col(c))).otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns])
+
+
+def _escaped(df: DataFrame, marker: str) -> DataFrame:
+    """Texts that look like the NULL marker get a backslash more, so that they stay texts."""
+    return _marked(df, marker, lambda c: F.concat(F.lit("\\"), c))
+
+
+def _unescaped(df: DataFrame, marker: str) -> DataFrame:
+    return _marked(df, marker, lambda c: F.substring(c, 2, 1 << 30))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -137,6 +160,7 @@ def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv", null_valu
     batch = conform(df, RAW_SCHEMAS[table], table)
     writer = batch.write.mode("append")
     if fmt == "csv":
+        writer = _escaped(batch, null_value).write.mode("append")
         writer.options(**CSV_OPTIONS).option("nullValue", null_value).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
@@ -145,7 +169,7 @@ def append_raw(df: DataFrame, path: str, table: str, fmt: str = "csv", null_valu
 
 
 class RawTables:
-    """Lazy access to the seven raw tables under one root folder."""
+    """Lazy access to the raw tables under one root folder."""
 
     def __init__(
         self,

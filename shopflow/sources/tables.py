@@ -35,6 +35,13 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def stored_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in ``folder`` that have a committed version, in order."""
+    fs, jpath = _fs(spark, folder)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+    return [n for n in names if latest_version(spark, f"{folder}/{n}")]
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version of the table at ``path``, or None."""
     done = [v for v, ok in _versions(spark, path) if ok]

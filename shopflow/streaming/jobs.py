@@ -17,7 +17,7 @@ BATCH = "batch_id"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int | None) -> DataFrame:
+def raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int | None) -> DataFrame:
     """Raw click events arriving as files in ``source`` (Parquet, or CSV typed strictly)."""
     schema = RAW_SCHEMAS["web_events"]
     if fmt == "csv":
@@ -104,7 +104,7 @@ def stream_first_last_seen(
     start (later starts keep the checkpoint's count); by default the
     session's shuffle partition count is used.
     """
-    events = stg_events(_raw_event_stream(_stream_session(spark, state_partitions), source, fmt, max_files))
+    events = stg_events(raw_event_stream(_stream_session(spark, state_partitions), source, fmt, max_files))
     agg = (
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
@@ -127,7 +127,7 @@ def stream_session_facts(
     ``table``.  A late row updates its session's row in place.  Returns the stored table.
     ``state_partitions`` is as for :func:`stream_first_last_seen`."""
     stream_spark = _stream_session(spark, state_partitions)
-    parsed = int_events_uri_parsed(stg_events(_raw_event_stream(stream_spark, source, fmt, max_files)))
+    parsed = int_events_uri_parsed(stg_events(raw_event_stream(stream_spark, source, fmt, max_files)))
     agg = parsed.groupBy("session_id", "user_id").agg(*session_partials(parsed))
     sessions = finish_sessions(agg)
     _run(sessions, table, checkpoint)

@@ -11,7 +11,7 @@ import pandas as pd
 
 RAW_TABLES = [
     "distribution_centers", "products", "shop_users", "shop_orders",
-    "order_items", "inventory_items", "web_events",
+    "order_items", "inventory_items", "web_events", "user_history", "marketing_spend",
 ]
 
 

@@ -5,7 +5,16 @@ import pytest
 
 from shopflow.plans.build import materialize_table, view_row_counts
 from shopflow.sources import RAW_SCHEMAS, append_raw, latest_version, read_raw_folder, read_table, write_table
-from tests.shop_rows import models
+from tests.shop_rows import models, raw_tables
+
+
+def test_text_like_the_null_marker_stays_text(spark, scratch):
+    # Made-up sources: the marker itself, longer ones, and others that must not change.
+    texts = ["\\N", "\\\\N", "\\\\\\N", "N", "a\\N", "", None, "\\"]
+    rows = raw_tables(spark)["web_events"].limit(1).drop("traffic_source").crossJoin(spark.createDataFrame([(t,) for t in texts], "traffic_source string"))
+    append_raw(rows, f"{scratch}/events", "web_events", null_value="\\N")
+    back = read_raw_folder(spark, f"{scratch}/events", "web_events", "csv", null_value="\\N")
+    assert sorted(map(repr, (r.traffic_source for r in back.collect()))) == sorted(map(repr, texts))
 
 
 def test_new_version_fully_replaces_the_old(spark, scratch):

@@ -1,9 +1,12 @@
 """Streaming state equals the batch models whatever the file split and restarts."""
 
+import random
+
 from shopflow.plans.facts import fct_sessions
 from shopflow.plans.intermediate import int_events_uri_parsed, int_users_inferred_in_events
 from shopflow.plans.staging import stg_events
-from shopflow.streaming import compact, stream_first_last_seen, stream_session_facts
+from shopflow.streaming import compact, stream_first_last_seen, stream_session_facts, stream_sessionize_events
+from shopflow.streaming.sessions import sessions_of
 from tests import support
 from tests.shop_rows import EVENTS, raw_tables
 from tests.test_incremental import LATER
@@ -56,3 +59,23 @@ def test_a_batch_writes_only_its_own_rows_and_compaction_keeps_the_result(spark,
     spark.read.parquet(f"{table}/changes").where("batch_id = 1").write.mode("append").partitionBy("batch_id").parquet(f"{table}/changes")
     again = stream_first_last_seen(spark, source, table, checkpoint)
     assert support.same_rows(support.spark_rows(again), support.spark_rows(seen)) is None
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_streamed_sessions_equal_batch_sessions(spark, scratch, seed):
+    pick = random.Random(seed)
+    # Made-up clicks of three visitors; many gaps lie near the limit of 30 minutes.
+    rows, minute = [], 0
+    for i in range(90):
+        minute += pick.choice([0, 1, 7, 29, 30, 31, 45])
+        rows.append((i, f"s{i}", pick.choice([None, 1, 2]), 1, f"{minute // 60 % 24:02d}:{minute % 60:02d}:00", pick.choice(["home", "purchase"]), "/"))
+    rows.append(rows[3])
+    late = pick.sample(rows, len(rows))
+    for part in (late[:20], late[20:25], late[25:]):
+        _land(spark, f"{scratch}/in", part, "parquet")
+        found = stream_sessionize_events(spark, f"{scratch}/in", f"{scratch}/sessions", f"{scratch}/ck", max_files=2)
+    again = stream_sessionize_events(spark, f"{scratch}/in", f"{scratch}/sessions", f"{scratch}/ck")  # nothing new
+    whole = sessions_of(stg_events(raw_tables(spark, rows)["web_events"])).select(*found.columns)
+    assert support.same_rows(support.spark_rows(found), support.spark_rows(whole)) is None
+    assert support.same_rows(support.spark_rows(again), support.spark_rows(whole)) is None
+    assert found.agg({"event_count": "sum"}).first()[0] == len(rows)
