@@ -28,6 +28,7 @@ from shopflow.llm.segments import Encoder, Ragged, Remembered, encoder, segments
 from shopflow.llm.sentencepiece import Model, spelt
 
 LANE = 32
+SUMMED_TEXTS = 512  # whose links are looked up at once
 
 
 def byte_spellings(encoder: Encoder) -> pa.Array:
@@ -180,7 +181,7 @@ def link_sums(aligned: DataFrame, counts: DataFrame, keep: tuple[str, ...]) -> D
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, count, best = shared.value
-        for part in parts:
+        for part in (p.slice(at, SUMMED_TEXTS) for p in parts for at in range(0, len(p), SUMMED_TEXTS)):
             held = part.column(len(keep))
             found = np.searchsorted(links, held.flatten().to_numpy())
             ends = np.concatenate(([0], np.cumsum(pc.list_value_length(held).to_numpy())))

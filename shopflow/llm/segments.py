@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 CHUNK_BYTES = 2 << 20
 TOGETHER = 256  # stretches encoded as one string
-KEPT_STRETCHES, KEPT_BYTES = 1 << 19, 32 << 20  # what a worker remembers at most
+KEPT_STRETCHES, KEPT_BYTES = 1 << 18, 16 << 20  # what a worker remembers at most
 
 
 @dataclass
