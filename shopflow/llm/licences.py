@@ -98,4 +98,5 @@ def _in_place(notice: list[str], offset: int, weight: dict[str, float]):
     """The share of a notice's weight that stands where it should, for a key phrase at a place."""
     total = sum(weight[w] for w in notice)
     word = lambda s, k: F.get("words", s + (k - offset))
-    return lambda s: reduce(lambda a, b: a + b, [F.when(word(s, k) == w, weight[w]).otherwise(0.0) for k, w in enumerate(notice)]) / total
+    held = lambda s: reduce(lambda a, b: a + b, [F.when(word(s, k) == w, weight[w]).otherwise(0.0) for k, w in enumerate(notice)])
+    return lambda s: F.least(held(s) / total, F.lit(1.0))  # the two sums may round differently

@@ -33,6 +33,7 @@ STEMS = (4, 5, 6, 7, 8)
 LEAST_TEXTS = 3  # texts that a word or stem must stand in
 PRIOR = 2.0  # weight of the prior, in texts
 DRIFT = 1.0  # taken from every word's log-odds, so that chance runs don't grow
+BLOCK = 256  # places in a passage that are valued together
 
 
 def _features(chunk: Words, which: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -107,19 +108,21 @@ def without_repeats(segment: tuple[int, int, float], scores: np.ndarray, hashes:
     plain[places - start] = -DRIFT
     total = np.concatenate(([0.0], np.cumsum(plain)))
     before, behind = total[places - start].tolist(), total[places - start + 1].tolist()
-    best, latest = 0.0, {}  # each word's latest place, in the order of these places
+    # What the run from each place to the current one is worth, without the part that depends on its end alone.  A word
+    # adds to all runs that begin behind its last place; whole blocks of places share one sum and keep their maximum.
+    n_blocks = len(said) // BLOCK + 1
+    worth, shared, highest = np.full(n_blocks * BLOCK, -np.inf), np.zeros(n_blocks), np.full(n_blocks, -np.inf)
+    best, latest = 0.0, {}
     for k, word in enumerate(said):
-        last = latest.pop(word, -1)
+        first, block = latest.get(word, -1) + 1, k // BLOCK
         latest[word] = k
-        gain = 0.0
-        for i in reversed(latest.values()):
-            if i < last:  # a run that holds the word already is better without its end
-                break
-            gain += gains[i]
-            score = gain + behind[k] - before[i]
-            if score < 0:  # and so is one whose end costs more than it brings
-                break
-            best = max(best, score)
+        worth[k] = -before[k] - shared[block]
+        shared[first // BLOCK + 1: block] += gains[k]
+        highest[first // BLOCK + 1: block] += gains[k]
+        for part in {first // BLOCK, block}:
+            worth[max(first, part * BLOCK): min(k + 1, (part + 1) * BLOCK)] += gains[k]
+            highest[part] = worth[part * BLOCK: (part + 1) * BLOCK].max() + shared[part]
+        best = max(best, float(highest[: block + 1].max()) + behind[k])
     return start, end, best
 
 
