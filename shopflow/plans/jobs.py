@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.sessions import sessionize
-from shopflow.plans import audits, build, checks, customers, dims, facts, history, kpis, loading
+from shopflow.plans import attribution, audits, build, checks, customers, demand, dims, facts, history, kpis, loading
 from shopflow.plans.intermediate import visitor_key
 from shopflow.plans.models import ShopModels
 from shopflow.sources.raw import RAW_SCHEMAS, read_raw
@@ -165,6 +165,23 @@ def kpi_visits_by_user_type(spark: SparkSession, root: str) -> DataFrame:
     return kpis.kpi_visits_by_user_type(m.fct_sessions, m.dim_users)
 
 
+def kpi_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases credited to the traffic sources of the visits that led to them."""
+    return attribution.kpi_channel_attribution(_m(spark, root).fct_sessions)
+
+
+def product_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a product was out of stock, with the page views it got meanwhile."""
+    m = _m(spark, root)
+    return demand.product_stockouts(m.stg_inventory_items, m.int_events_uri_parsed)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly unit sales per category for the next 13 weeks, with a backtest."""
+    m = _m(spark, root)
+    return demand.demand_forecast(m.fct_order_items, m.dim_products)
+
+
 def kpi_gmv(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     return kpis.kpi_gmv(_m(spark, root).fct_order_items, grain)
 
