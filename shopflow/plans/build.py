@@ -8,9 +8,10 @@ rebuild fully replaces the previous one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.incremental import (
@@ -122,14 +123,12 @@ def materialize_table(df: DataFrame, path: str, partition_by: dict[str, F.Column
 
 def view_row_counts(m: ShopModels, names: tuple[str, ...] = ShopModels.STAGING_VIEWS) -> DataFrame:
     """Register the named models as temporary views and count each view's rows by SQL."""
-    register_views({n: m.model(n) for n in names})
-    counts = [
-        m.spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return count_views(m.spark, register_views({n: m.model(n) for n in names}))
+
+
+def count_views(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """``(view_name, row_count)``, counted by SQL over each view."""
+    return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names))
 
 
 def materialize_models(m: ShopModels, folder: str, names, parallelism: int = 10) -> ShopModels:

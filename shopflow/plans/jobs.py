@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators.sessions import sessionize
-from shopflow.plans import attribution, audits, build, checks, customers, demand, dims, facts, history, kpis, loading
+from shopflow.plans import attribution, audits, build, checks, customers, demand, dims, facts, history, kpis, loading, views
 from shopflow.plans.intermediate import visitor_key
 from shopflow.plans.models import ShopModels
 from shopflow.sources.raw import RAW_SCHEMAS, read_raw
@@ -391,4 +391,4 @@ def table_materialize(spark: SparkSession, root: str) -> DataFrame:
 
 def view_materialize(spark: SparkSession, root: str) -> DataFrame:
     """Staging and parsed-event models as named views, with each view's row count."""
-    return build.view_row_counts(_m(spark, root))
+    return build.count_views(spark, views.define_views(spark, root))

@@ -4,6 +4,9 @@ import os
 import pytest
 
 from shopflow.plans.build import materialize_table, view_row_counts
+from shopflow.plans.jobs import view_materialize
+from shopflow.plans.models import ShopModels
+from shopflow.plans.views import define_views
 from shopflow.sources import RAW_SCHEMAS, append_raw, latest_version, read_raw_folder, read_table, write_table
 from tests.shop_rows import models, raw_tables
 
@@ -101,3 +104,24 @@ def test_views_are_queryable_by_name(spark):
     counts = {r["view_name"]: r["row_count"] for r in view_row_counts(m).collect()}
     assert counts["stg_orders"] == 3 and counts["stg_events"] == 13 and counts["stg_users"] == 2
     assert spark.sql("SELECT count(*) FROM int_events_uri_parsed WHERE user_id = -1").first()[0] == 4
+
+
+def test_views_show_files_added_later(spark, scratch):
+    for name, df in raw_tables(spark).items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    counts = lambda: {r.view_name: r.row_count for r in view_materialize(spark, scratch).collect()}
+    assert counts()["stg_products"] == 1
+    before = spark.table("stg_products")
+    append_raw(raw_tables(spark)["products"], f"{scratch}/products.parquet", "products", "parquet")
+    assert spark.sql("SELECT count(*) FROM stg_products").first()[0] == 2 and before.columns == spark.table("stg_products").columns
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_views_hold_the_rows_of_their_models(spark, data_root, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    m = ShopModels.at(session, f"{data_root}/sf0.001")
+    for name in define_views(session, f"{data_root}/sf0.001"):
+        view, model = session.table(name), m.model(name)
+        assert view.dtypes == model.dtypes
+        assert view.exceptAll(model).isEmpty() and model.exceptAll(view).isEmpty(), name
