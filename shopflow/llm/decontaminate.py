@@ -5,11 +5,12 @@ texts stream through it: after every word the automaton knows the longest run
 of words, ending there, that also stands in some item.  Where that run reaches
 the window length (13 words), or covers a whole shorter item, its words are
 hit.  Texts in which hit words reach the coverage limit are contaminated, and
-``decontaminate`` cuts the hit spans out of them.
+``decontaminate`` cuts the hit spans out of them, and long spans out of all texts.
 
 Items are read in blocks of bounded size.  Each block makes one automaton and
-one pass over the texts, so neither the driver nor a task ever holds more than
-a block; a usual test set is one block.  The training texts are never shuffled.
+one pass over the texts, whose result is stored before the next pass begins, so
+neither the driver nor a task ever holds more than a block; a usual test set is
+one block.  The training texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from shopflow.session import job_folder
 from shopflow.llm.words import ALPHANUMERIC, Words, words
 
 WINDOW = 13
 COVERAGE = 20  # one hit word in so many makes a text contaminated
-BLOCK_WORDS = 1_000_000
+LONG_SPAN = 50  # words of a span that is cut whatever the text's coverage
+BLOCK_WORDS = 500_000  # about 400 MB for each Python worker
 
 
 class ItemAutomaton:
@@ -125,16 +128,17 @@ class ItemAutomaton:
         return (self.vocabulary[at] == hashes).astype(np.int8)
 
 
-def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[ItemAutomaton]:
+def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[tuple[ItemAutomaton, bool]]:
+    """An automaton for each block of items, and whether it is the last one."""
     block, size = [], 0
     for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         run = next(words(pa.array([text], pa.string()), ALPHANUMERIC)).hashes.tolist()
         block.append((item or "", run))
         size += len(run)
         if size >= block_words:
-            yield ItemAutomaton(block, window)
+            yield ItemAutomaton(block, window), False
             block, size = [], 0
-    yield ItemAutomaton(block, window)
+    yield ItemAutomaton(block, window), True
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -144,8 +148,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", kee
     """What each text shares with the test items.
 
     Returns the columns ``keep`` of every row of ``docs`` with ``n_words``,
-    ``n_hit``, ``items`` (sorted ids of the items found), ``spans`` (UTF-8 byte
-    ranges of the hit runs) and ``contaminated`` (``n_hit`` is above 0 and at
+    ``n_hit``, ``items`` (sorted ids of the items found), ``hits`` and ``spans``
+    (the hit runs as ranges of words and of UTF-8 bytes) and ``contaminated`` (``n_hit`` is above 0 and at
     least one word in ``coverage``).  Null and empty texts have no words, an
     empty benchmark hits nothing, repeated rows are judged one by one.  Of the
     columns in ``docs`` only those asked for are read, so others may have any
@@ -155,11 +159,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", kee
     nothing = [F.lit(None).cast(SPANS).alias("hits"), F.lit(None).cast(SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items"), F.lit(None).cast("bigint").alias("n_words")]
     found = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(text).cast("string").alias("text"), *nothing)
     schema = found.schema
-    blocks = [docs.sparkSession.sparkContext.broadcast(a) for a in _blocks(benchmark, window, block_words)]
-    for block in blocks:
-        found = found.mapInArrow(_scanner(block, len(keep), block is blocks[-1]), schema)
+    for automaton, last in _blocks(benchmark, window, block_words):
+        found = found.mapInArrow(_scanner(docs.sparkSession.sparkContext.broadcast(automaton), len(keep), last), schema)
+        if not last:
+            target = f"{job_folder(docs.sparkSession, 'scanned')}/rows"
+            found.write.parquet(target)
+            found = docs.sparkSession.read.parquet(target)
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    return found.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_words", n_hit.alias("n_hit"), "items", "spans").withColumn(
+    return found.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_words", n_hit.alias("n_hit"), "items", "hits", "spans").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (coverage * F.col("n_hit") >= F.col("n_words")))
 
 
@@ -195,20 +202,22 @@ def _scanner(block, kept: int, last: bool):
     return scan
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, long_span: int = LONG_SPAN, **limits) -> DataFrame:
     """``docs`` without the test items' passages.
 
-    Contaminated texts lose their hit spans; a text of which no word is left
-    goes.  All other rows stay as they are, null and empty texts included.
+    Contaminated texts lose all their hit spans, others those of at least
+    ``long_span`` words; a text of which no word is left goes.  All other rows
+    stay as they are, null and empty texts included.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"))
     found = contamination(row, benchmark, keep=("row",), **limits)
+    long = F.filter("spans", lambda _, i: F.get("hits", i)["end"] - F.get("hits", i)["start"] >= long_span)
+    found = found.filter(~F.col("contaminated") | (F.col("n_hit") < F.col("n_words"))).withColumn("spans", F.when(F.col("contaminated"), F.col("spans")).otherwise(long))
     text = F.encode(F.col("row.text"), "utf-8")
     # what stands before each span, and behind the last one
     left = F.transform(F.sequence(F.lit(0), F.size("spans")), lambda i: _between(text, i))
-    cut = F.when(F.col("contaminated"), F.array_join(left, "")).otherwise(F.col("row.text"))
-    whole = ~F.col("contaminated") | (F.col("n_hit") < F.col("n_words"))
-    return found.filter(whole).select(*[cut.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    cut = F.when(F.size("spans") > 0, F.array_join(left, "")).otherwise(F.col("row.text"))
+    return found.select(*[cut.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def _between(text, i):

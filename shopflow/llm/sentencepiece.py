@@ -28,7 +28,7 @@ UNIGRAM, BPE = 1, 2
 BATCH_CHARS = 1 << 18
 THREADS = 2  # of each task; Spark runs a task on every core, and more threads only contend
 #: Texts on which each worker compares the rebuilt tokenizer with the original: white space, accents, bytes, digits, and marks.
-PARITY = ("", " ", "Hello world", "  two  spaces ", "naïve café — 12,5 €", "tab\tand\nline\r\n", "日本語 🙂 ​", "<s> </s> <unk>", "a▁b ▁", "x" * 50)
+PARITY = ("", " ", "Hello world", "  two  spaces ", "naïve café — 12,5 €", "tab\tand\nline\r\n", "日本語 🙂 ​", "<s> </s> <unk>", "a <0x41>", "a▁b ▁", "x" * 50)
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -86,7 +86,9 @@ class Model:
     def tokenizer(self) -> Tokenizer:
         unknown = next(i for i, p in enumerate(self.pieces) if p[2] == UNKNOWN)
         if self.algorithm == UNIGRAM:
-            out = Tokenizer(models.Unigram([p[:2] for p in self.pieces], unknown, self.byte_fallback))
+            out = Tokenizer(models.Unigram(self._scored(), unknown, self.byte_fallback))
+            if self.byte_fallback:  # the name of a byte is ordinary text where it is written out
+                out.pre_tokenizer = pre_tokenizers.Split(Regex("(?<=<)(?=0x[0-9A-F]{2}>)"), "isolated")
         elif self.algorithm == BPE:
             ids = {p[0]: i for i, p in enumerate(self.pieces)}
             out = Tokenizer(models.BPE(ids, self._merges(), unk_token=self.pieces[unknown][0], fuse_unk=True, byte_fallback=self.byte_fallback))
@@ -96,7 +98,8 @@ class Model:
             raise ValueError("only unigram and BPE models are supported")
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.remove_extra_spaces:
-            steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+            end = "[ ▁]" if self.escape_spaces else " "  # at the end, marks go like the spaces they stand for
+            steps += [normalizers.Replace(Regex(rf"\A +|{end}+\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
         steps += [normalizers.Prepend(" ")] if self.add_prefix else []
         steps += [normalizers.Replace(" ", "▁")] if self.escape_spaces else []
         out.normalizer = normalizers.Sequence(steps)
@@ -104,6 +107,11 @@ class Model:
         out.add_tokens([AddedToken(p[0], normalized=False) for p in self.pieces if p[2] == USER_DEFINED])
         return out
 
+    def _scored(self) -> list[tuple[str, float]]:
+        """Pieces with their scores; those that never match text get a space in front, which normalised texts don't have."""
+        least = min(p[1] for p in self.pieces if p[2] == NORMAL)  # an unknown character scores less than any piece
+        return [p[:2] if p[2] in (NORMAL, USER_DEFINED) else (p[0] if p[2] == BYTE else f" {p[0]}", least) for p in self.pieces]
+
     def _merges(self) -> list[tuple[str, str]]:
         """All pairs of pieces that make a piece, best piece first."""
         known = {p[0] for p in self.pieces if p[2] == NORMAL}
