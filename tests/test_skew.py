@@ -1,6 +1,9 @@
 """A hot session and the unknown user holding most rows: results are the same
 when adaptive execution splits the skewed join partitions."""
 
+from pyspark.sql import functions as F
+
+from shopflow.plans.kpis import with_user_type
 from tests import support
 from tests.shop_rows import models
 
@@ -60,3 +63,20 @@ def test_results_hold_when_skewed_partitions_are_split(spark):
         assert support.same_rows(plain[name], split[name]) is None, name
     exits = [r for r in plain["fct_pageviews"] if r[1] == "hot" and r[-1]]
     assert len(exits) == 1
+
+
+def test_visits_before_login_meet_the_user_dimension_in_many_tasks(spark):
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        sessions = spark.range(4000).selectExpr("string(id) as session_id", "if(id % 2 = 0, -1, id) as user_id")
+        users = spark.range(-1, 3000).selectExpr("id as user_id", "if(id = -1, 'unknown', 'registered') as user_type")
+        typed = with_user_type(sessions, users).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(typed) == 4000
+    assert all(r.user_type == ("unknown" if r.user_id == -1 else "registered" if r.user_id < 3000 else None) for r in typed)
+    assert max(sum(r.task == t for r in typed) for t in range(16)) < 1000
