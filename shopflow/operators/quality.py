@@ -1,9 +1,9 @@
 """Data-check primitives.  Each returns the violations (or failure counts);
 an empty result or a zero count passes.
 
-Checks over the same table are folded into one aggregation, and checks of
-the same kind across tables into one shuffle, so a suite of many checks
-costs a few scans rather than one per check.
+Row checks over the same table are folded into one aggregation, and lookups
+across tables into one shuffle, so a suite of many checks costs a few scans
+rather than one per check.  Unique checks count each column on its own.
 """
 
 from __future__ import annotations
@@ -26,44 +26,32 @@ def not_null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFr
     return counts.select(F.lit(model).alias("model"), _stack(columns, "column_name", "failures"))
 
 
-def _stack_columns(df: DataFrame, model: str, columns: Sequence[str], cast: str) -> DataFrame:
-    """One row per (input row, column): ``(model, column_name, value)`` with NULLs dropped."""
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS {cast})" for c in columns)
-    return df.select(
-        F.lit(model).alias("model"),
-        F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, value)"),
-    ).where(F.col("value").isNotNull())
-
-
-def duplicate_values(specs: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+def duplicate_values(specs: Sequence[tuple[str, DataFrame, Sequence[str]]], parts: int = 1) -> DataFrame:
     """``(model, column_name, value, occurrences)`` for non-NULL values seen more than once.
 
-    ``specs`` holds ``(model, df, columns)``: each model is read once, its
-    columns stacked into ``(column_name, value)`` rows, and all checks share
-    one aggregation (map-side partial counts keep a hot value cheap).
-    Integer columns are grouped as ``bigint`` and only the repeated values
-    are turned into text; other columns are grouped as text.
+    ``specs`` holds ``(model, df, columns)``.  Each column is counted on its
+    own, by its values alone, so no row carries the check's names and a task
+    holds one of ``parts`` shares of one column.  Ids take little room in a
+    shuffle and much in a count, so their number sets ``parts``, not their
+    size.  Integer columns are grouped as ``bigint`` and only the repeated
+    values are turned into text; other columns are grouped as text.
     """
     integral = ("tinyint", "smallint", "int", "bigint")
     out = None
-    for kind, cast in (("integral", "BIGINT"), ("text", "STRING")):
-        union = None
-        for model, df, columns in specs:
-            types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-            chosen = [c for c in columns if (types[c] in integral) == (kind == "integral")]
-            if not chosen:
-                continue
-            part = _stack_columns(df, model, chosen, cast)
-            union = part if union is None else union.unionByName(part)
-        if union is None:
-            continue
-        repeated = (
-            union.groupBy("model", "column_name", "value")
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select("model", "column_name", F.col("value").cast("string").alias("value"), "occurrences")
-        )
-        out = repeated if out is None else out.unionByName(repeated)
+    for model, df, columns in specs:
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        for c in columns:
+            value = F.col(c).cast("bigint" if types[c] in integral else "string").alias("value")
+            repeated = (
+                df.select(value)
+                .where(F.col("value").isNotNull())
+                .repartition(parts, "value")
+                .groupBy("value")
+                .agg(F.count(F.lit(1)).alias("occurrences"))
+                .where(F.col("occurrences") > 1)
+                .select(F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.col("value").cast("string").alias("value"), "occurrences")
+            )
+            out = repeated if out is None else out.unionByName(repeated)
     return out
 
 

@@ -2,7 +2,7 @@
 
 Checks are data (``CHECKS``); the runners fold them into as few passes as
 possible: every not-null, accepted-values and row-rule check of one model is
-one aggregation over it, all unique checks share one shuffle, and all
+one aggregation over it, each unique check counts one column, and all
 relationship checks against one parent share one anti join.
 """
 
@@ -174,6 +174,10 @@ CHECKS: list[Check] = [
 # The one hand-written check: declared item count against the line fact.
 ORDER_ITEM_COUNT_CHECK = "assert_fct_orders_num_of_item_matches_items"
 
+# No model has more rows than these tables together.
+COUNTED_TABLES = ("shop_users", "shop_orders", "order_items", "products", "inventory_items", "web_events")
+VALUES_PER_TASK = 2_000_000  # of a column declared unique
+
 PARENT_KEYS = {
     "dim_users": "user_id",
     "dim_products": "product_id",
@@ -203,7 +207,8 @@ def dq_unique(m: ShopModels, models: set[str] | None = None) -> DataFrame:
     by_model: dict[str, list[str]] = defaultdict(list)
     for c in _of("unique", models):
         by_model[c.model].append(c.column)
-    return duplicate_values([(model, m.model(model), cols) for model, cols in by_model.items()])
+    rows = sum(m.raw[table].count() for table in COUNTED_TABLES)  # Parquet footers answer this
+    return duplicate_values([(model, m.model(model), cols) for model, cols in by_model.items()], 1 + rows // VALUES_PER_TASK)
 
 
 def dq_accepted_values(m: ShopModels) -> DataFrame:

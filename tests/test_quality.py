@@ -23,6 +23,13 @@ def test_duplicates_ignore_nulls_and_share_one_pass(spark):
     assert got == {("a", "1", 2), ("b", "y", 2)}
 
 
+def test_duplicates_are_counted_in_as_many_parts_as_asked(spark):
+    df = spark.range(1000).selectExpr("id % 999 as a", "string(id) as b")
+    out = duplicate_values([("m", df, ["a", "b"])], parts=5)
+    assert [tuple(r) for r in out.collect()] == [("m", "a", "0", 2)]
+    assert out.rdd.getNumPartitions() == 10  # small parts of ids are not merged again
+
+
 def test_accepted_values_are_exact_and_null_passes(spark):
     df = spark.createDataFrame([("Shipped",), ("Shipped ",), ("shipped",), (None,), ("shipped",)], "s string")
     got = {(r["value"], r["occurrences"]) for r in accepted_values([("m", df, "s", ["Shipped"])]).collect()}
