@@ -14,11 +14,16 @@ from shopflow.sources.raw import CSV_OPTIONS, RAW_SCHEMAS, conform
 from shopflow.sources.tables import latest_version, read_table, write_table
 
 BATCH = "batch_id"
+TRIGGER_BYTES = 128 << 20
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int | None) -> DataFrame:
-    """Raw click events arriving as files in ``source`` (Parquet, or CSV typed strictly)."""
+    """Raw click events arriving as files in ``source`` (Parquet, or CSV typed strictly).
+
+    A micro-batch takes ``max_files`` files, or about ``TRIGGER_BYTES`` of them,
+    so its tasks need no more memory after a large delivery than after a small one.
+    """
     schema = RAW_SCHEMAS["web_events"]
     if fmt == "csv":
         # CSV fields arrive as text and are typed strictly, as in batch reads.
@@ -28,6 +33,8 @@ def raw_event_stream(spark: SparkSession, source: str, fmt: str, max_files: int
         reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
     return conform(reader.load(source), schema, "web_events")
 
 

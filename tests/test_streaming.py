@@ -44,6 +44,16 @@ def test_streams_equal_batch_models_across_restarts(spark, scratch, fmt):
     ) is None
 
 
+def test_a_large_delivery_is_taken_in_several_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr("shopflow.streaming.jobs.TRIGGER_BYTES", 1)
+    for part in (EVENTS[:5], EVENTS[5:], LATER):
+        raw_tables(spark, part)["web_events"].coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    sessions = stream_session_facts(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ck", state_partitions=2)
+    assert spark.read.parquet(f"{scratch}/table/changes").select("batch_id").distinct().count() >= 3
+    expected = fct_sessions(int_events_uri_parsed(stg_events(raw_tables(spark, EVENTS + LATER)["web_events"])))
+    assert support.same_rows(support.spark_rows(sessions), support.spark_rows(expected.select(*sessions.columns))) is None
+
+
 def test_a_batch_writes_only_its_own_rows_and_compaction_keeps_the_result(spark, scratch):
     source, table, checkpoint = f"{scratch}/in", f"{scratch}/seen", f"{scratch}/ck"
     _land(spark, source, EVENTS, "parquet")
