@@ -131,13 +131,13 @@ def count_views(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names))
 
 
-def materialize_models(m: ShopModels, folder: str, names, parallelism: int = 10) -> ShopModels:
+def materialize_models(m: ShopModels, folder: str, names, parallelism: int = 10, compression: str | None = None) -> ShopModels:
     """Write the named models once, side by side, and return a model graph whose
     properties read the stored copies, also those that ``m`` has (other models stay lazy)."""
     spark = m.spark
 
     def store(name: str):
-        return name, write_table(m.model(name), _path(folder, name))
+        return name, write_table(m.model(name), _path(folder, name), compression=compression)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         stored = dict(pool.map(store, names))

@@ -50,13 +50,18 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{_PREFIX}{done[-1]:08d}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``; return its folder."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> str:
+    """Write ``df`` as a new complete version of the table at ``path``; return its folder.
+
+    ``compression`` is a Parquet codec, by default the session's.
+    """
     spark = df.sparkSession
     existing = _versions(spark, path)
     number = (existing[-1][0] + 1) if existing else 1
     target = f"{path.rstrip('/')}/{_PREFIX}{number:08d}"
     writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -4,10 +4,12 @@ import os
 import pytest
 
 from shopflow.plans.build import materialize_table, view_row_counts
+from shopflow.plans import jobs
 from shopflow.plans.jobs import view_materialize
 from shopflow.plans.models import ShopModels
 from shopflow.plans.views import define_views
 from shopflow.sources import RAW_SCHEMAS, append_raw, latest_version, read_raw_folder, read_table, write_table
+from tests import support
 from tests.shop_rows import models, raw_tables
 
 
@@ -125,3 +127,12 @@ def test_views_hold_the_rows_of_their_models(spark, data_root, zone):
         view, model = session.table(name), m.model(name)
         assert view.dtypes == model.dtypes
         assert view.exceptAll(model).isEmpty() and model.exceptAll(view).isEmpty(), name
+
+
+def test_checks_store_no_click_columns_that_they_never_read(spark, scratch):
+    raw_tables(spark)["web_events"].write.parquet(f"{scratch}/web_events.parquet")
+    stored = jobs._with_stored_clicks(spark, str(scratch))
+    assert not {"ip_address", "city", "state", "postal_code"} & set(stored.stg_events.columns)
+    expected = models(spark)
+    for name in ("fct_sessions", "fct_pageviews", "fct_purchase_funnels"):
+        assert support.same_rows(support.spark_rows(stored.model(name)), support.spark_rows(expected.model(name))) is None, name
