@@ -16,8 +16,9 @@ of texts meet in all pairs:
    those elements that only one of the two descriptions has.  So sets near the
    centre link without being compared, and others are compared only if they
    differ from it in the same, mostly rare elements.
-4. *What is left* gets lists of its own, over all elements and rarest first,
-   and two sets meet only if enough lies behind their positions in a list.
+4. *What is left* gets lists of its own, over all elements that sets not yet
+   linked share, rarest first, and two sets meet only if enough lies behind
+   their positions in a list.
 
 Whether other sets hold an element must be known for part of the elements
 only, those with the smallest hashes, which keeps the index a fraction of the
@@ -30,6 +31,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shopflow.llm.components import components
@@ -88,14 +90,19 @@ def _index(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, set_id bigint, n int, n_known int, elements array<bigint>").withColumn("limit", F.lit(int(limit)))
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """set_id and all elements of at least the sets in ``wanted``, one row each."""
+def _filter_of(wanted: DataFrame) -> Broadcast:
+    """The packed bits, at a set_id modulo FILTER_BITS, of the sets in ``wanted``."""
     bit = F.pmod("set_id", F.lit(FILTER_BITS)) + 1  # bitmap functions number bits from 1
     parts = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bits = np.zeros(FILTER_BITS, np.uint8)
     for part, found in parts.collect():  # at most FILTER_BITS / 32768 rows of 4 KB
         bits[(part - 1) * 32768: part * 32768] = np.unpackbits(np.frombuffer(found, np.uint8), bitorder="little")
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    return wanted.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """set_id and all elements of at least the sets in ``wanted``, one row each."""
+    shared = _filter_of(wanted)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hit = np.unpackbits(shared.value)
@@ -107,8 +114,21 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return found.groupBy("set_id").agg(F.first("elements").alias("elements"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _only(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``sets`` for the sets in ``wanted``, and few others, found without moving any."""
+    shared = _filter_of(wanted)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hit = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(hit[batch.column(0).to_numpy() % FILTER_BITS]))
+
+    return sets.select("set_id", "elements").mapInArrow(run, "set_id bigint, elements array<bigint>")
+
+
+def _compared(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """Pairs (a, b) with the sizes of their intersection and union."""
+    sets = _only(full, pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
     left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("elements").alias("of_a")), "a")
     both = left.join(sets.select(F.col("set_id").alias("b"), F.col("elements").alias("of_b")), "b")
     common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
@@ -137,8 +157,9 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     # each set goes to the family that leads most of its lists
     leaders = lists.groupBy("element").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("other")).filter("leader <> other").select("element", "leader")
     families = stored(lists.join(leaders, "element").groupBy("set_id").agg(F.mode("leader", True).alias("family")), "families")
-    full = stored(_full_sets(docs, families, shingle_words), "sets")
-    placed = stored(_differences(families, full, percent), "placed")
+    members = families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family")
+    full = stored(_full_sets(docs, families, shingle_words).join(members, "set_id"), "sets")
+    placed = stored(_differences(full, percent), "placed")
     certain = stored(_certain_links(placed), "certain")
     near = stored(_linked_by_differences(placed, certain, percent), "near")
     links = certain.select("a", "b").unionAll(near)
@@ -149,7 +170,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     settled = (F.min("root") == F.max("root")) | ((F.min("family") == F.max("family")) & F.every("close"))
     mixed = known.groupBy("element").agg(settled.alias("settled")).filter("not settled").select("element")
     open_sets = known.join(mixed, "element").drop("element").distinct()
-    pairs = _open_pairs(stored(_open_lists(stored(open_sets, "open"), full, percent), "open-lists"), percent)
+    pairs = stored(_open_pairs(stored(_open_lists(stored(open_sets, "open"), full, percent), "open-lists"), percent), "pairs")
     more = stored(_compared(pairs, full).filter(f"100 * common >= {percent} * either").select("a", "b"), "links")
     if not more.isEmpty():
         roots = components(links.unionAll(more))
@@ -161,7 +182,7 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     return out.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _differences(families: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _differences(full: DataFrame, percent: int) -> DataFrame:
     """set_id, family, size ``n``, ``distance`` from the family's centre, and where ``close``, the ``difference`` itself.
 
     The centre holds what more than half of some CENTRE_SETS sets of the family
@@ -169,12 +190,12 @@ def _differences(families: DataFrame, full: DataFrame, percent: int) -> DataFram
     found.  ``excess`` is at most 0 in sum for two sets that link even if all
     their differences are different ones.
     """
-    members = families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family")
-    some = members.filter((F.col("size") > 1) & (F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / CENTRE_SETS)) == 0)).select("family", "set_id")
+    some = full.filter((F.col("size") > 1) & (F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / CENTRE_SETS)) == 0))
     asked = some.groupBy("family").agg(F.count("*").alias("asked"))
-    held = some.join(full, "set_id").select("family", F.explode("elements").alias("element")).groupBy("family", "element").agg(F.count("*").alias("held"))
+    # whole sets go to their family before they are taken apart, which moves less than their elements with a family each
+    held = some.select("family", "elements").repartition("family").select("family", F.explode("elements").alias("element")).groupBy("family", "element").agg(F.count("*").alias("held"))
     centres = held.join(asked, "family").filter("2 * held > asked").groupBy("family").agg(F.collect_list("element").alias("centre"))
-    both = families.join(full, "set_id").join(centres, "family", "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<bigint>")))
+    both = full.join(centres, "family", "left").withColumn("centre", F.coalesce("centre", F.array().cast("array<bigint>")))
     common = F.size(F.array_intersect("elements", "centre"))
     sized = both.select("set_id", "family", "elements", "centre", F.size("elements").alias("n"), (F.size("elements") + F.size("centre") - 2 * common).alias("distance"))
     close = 2 * F.col("distance") <= F.col("n")
@@ -218,17 +239,21 @@ def _linked_by_differences(placed: DataFrame, certain: DataFrame, percent: int)
 def _open_lists(open_sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Index lists of the sets that are still open, with ``position`` and the list's commonest component, ``main``.
 
-    Now that few sets are left, all their elements are put in order, rarest
-    first.  A passage that very many texts share so stands behind the first
-    positions of all of them, unless it is nearly the whole text.
+    All elements of these sets are put in order: first those that only sets of
+    one component hold, then the others, rarest first.  Sets of different
+    components share none of the former, so only their number matters.  A
+    passage that very many texts share stands behind the first positions of all
+    of them, unless it is nearly the whole text.
     """
-    entries = full.join(open_sets.select("set_id", "root"), "set_id").select("set_id", "root", F.explode("elements").alias("element"))
-    held_by = entries.groupBy("element").agg(F.count("*").alias("held_by"), (F.min("root") < F.max("root")).alias("mixed")).filter("held_by > 1")
-    ordered = entries.join(held_by, "element").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("held_by", "element", "mixed"))).alias("elements")).join(open_sets, "set_id")
-    kept = ("set_id", "n", "root", "family", "distance", "close")
-    placed = ordered.select(*kept, (F.col("n") - F.size("elements")).alias("alone"), F.posexplode("elements").alias("i", "e"))
+    entries = full.select("set_id", "elements").join(open_sets.select("set_id", "root"), "set_id").select("set_id", "root", F.explode("elements").alias("element"))
+    holders = Window.partitionBy("element")
+    held = entries.select("set_id", "element", F.count("*").over(holders).alias("held_by"), (F.min("root").over(holders) < F.max("root").over(holders)).alias("mixed")).filter("mixed")
+    ordered = held.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("held_by", "element"))).alias("elements")).join(open_sets, "set_id")
     first = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
-    lists = placed.select(*kept, (F.col("alone") + F.col("i")).alias("position"), "e.element", "e.mixed").filter(F.col("mixed") & (F.col("position") < first))
+    alone = F.col("n") - F.size("elements")
+    kept = ("set_id", "n", "root", "family", "distance", "close")
+    placed = ordered.filter(alone < first).select(*kept, alone.alias("alone"), F.posexplode("elements").alias("i", "e"))
+    lists = placed.select(*kept, (F.col("alone") + F.col("i")).alias("position"), "e.element").filter(F.col("position") < first)
     return lists.join(lists.groupBy("element").agg(F.mode("root", True).alias("main")), "element")
 
 
