@@ -63,18 +63,18 @@ def _added(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
 
 
-def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(values).cast(kind))
+def _packed(values: np.ndarray, width: int = 8) -> bytes:
+    """Whole numbers as all their first bytes, then all their second ones, and so on for ``width`` bytes, compressed.
 
-
-def _by_plane(keys: np.ndarray) -> bytes:
-    """Sorted keys as all their first bytes, then all their second ones, and so on; the upper bytes of neighbours agree and compress to nothing."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
+    The upper bytes of small numbers are 0 and most counts are 1, so what is
+    left is little more than what the numbers tell.
+    """
+    return pa.compress(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _from_planes(packed: bytes) -> np.ndarray:
-    out = np.zeros((len(packed) // KEY_BYTES, 8), np.uint8)
-    out[:, :KEY_BYTES] = np.frombuffer(packed, np.uint8).reshape(KEY_BYTES, -1).T
+def _unpacked(packed: bytes, n: int, width: int = 8) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :width] = np.frombuffer(pa.decompress(packed, n * width, codec="zstd"), np.uint8).reshape(width, n).T
     return out.reshape(-1).view(">u8").astype(np.uint64)
 
 
@@ -96,20 +96,22 @@ def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
         keys, counts = _counted(table["text"], order)
         cuts = np.searchsorted(keys, _limits(blocks))
         parts = np.flatnonzero(np.diff(cuts))  # none gets an empty row, so there are never more rows than n-grams
-        packed = pa.array([_by_plane(keys[cuts[p]: cuts[p + 1]]) for p in parts], pa.binary())
-        return pa.table({"part": parts.astype(np.int32), "block": pa.array([key[0].as_py()] * len(parts), pa.int32()), "keys": packed, "counts": _lists(counts, np.append(cuts[parts], cuts[-1]), pa.int32())})
+        ranges = [slice(cuts[p], cuts[p + 1]) for p in parts]
+        packed = pa.array([_packed(np.diff(keys[r], prepend=np.uint64(0)), KEY_BYTES) for r in ranges], pa.binary())  # steps are smaller than keys
+        own = pa.array([_packed(counts[r]) for r in ranges], pa.binary())
+        return pa.table({"part": parts.astype(np.int32), "block": pa.array([key[0].as_py()] * len(parts), pa.int32()), "n": np.diff(cuts)[parts], "keys": packed, "counts": own})
 
     def totals(key: tuple, table: pa.Table) -> pa.Table:
-        asked = [(_from_planes(k.as_py()), n.values.to_numpy()) for k, n in zip(table["keys"], table["counts"])]
+        sizes = table["n"].to_pylist()
+        asked = [(np.cumsum(_unpacked(k.as_py(), n, KEY_BYTES)), _unpacked(c.as_py(), n)) for k, c, n in zip(table["keys"], table["counts"], sizes)]
         keys, counts = _added(asked)
-        answers = [counts[np.searchsorted(keys, k)] for k, _ in asked]
-        cuts = np.concatenate(([0], np.cumsum([len(a) for a in answers])))
-        return pa.table({"part": table["part"], "block": table["block"], "totals": _lists(np.concatenate(answers), cuts, pa.int64())})
+        answers = pa.array([_packed(counts[np.searchsorted(keys, k)]) for k, _ in asked], pa.binary())
+        return pa.table({"part": table["part"], "block": table["block"], "n": table["n"], "totals": answers})
 
     def scored(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         keys, _ = _counted(table["text"], order)
-        answers = answers.sort_by("part")["totals"].combine_chunks()
-        counts = answers.flatten().to_numpy()
+        answers = answers.sort_by("part")
+        counts = np.concatenate([np.empty(0, np.uint64), *[_unpacked(t.as_py(), n) for t, n in zip(answers["totals"], answers["n"].to_pylist())]]).astype(np.int64)
         out: list[tuple[np.ndarray, np.ndarray]] = []
         for part in table["text"].chunks:
             for chunk in words(part, SPACED):
@@ -118,8 +120,8 @@ def perplexity(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("do
                 out.append((np.diff(chunk.bounds), sums[chunk.bounds[1:]] - sums[chunk.bounds[:-1]]))
         return table.select(names).append_column("n_words", pa.array(np.concatenate([n for n, _ in out]))).append_column("log_score", pa.array(np.concatenate([s for _, s in out])))
 
-    asked = placed.groupBy("block").applyInArrow(wanted, "part int, block int, keys binary, counts array<int>")
-    answered = asked.groupBy("part").applyInArrow(totals, "part int, block int, totals array<bigint>")
+    asked = placed.groupBy("block").applyInArrow(wanted, "part int, block int, n bigint, keys binary, counts binary")
+    answered = asked.groupBy("part").applyInArrow(totals, "part int, block int, n bigint, totals binary")
     schema = kept.add("n_words", "long").add("log_score", "double")
     result = placed.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(scored, schema)
     return result.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_words", "log_score", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity"))
@@ -136,7 +138,8 @@ def _log_scores(chunk: Words, grams: list[np.ndarray], keys: np.ndarray, counts:
     others = []
     for g in grams:
         _, place, own = np.unique(g + text * np.uint64(0x9E3779B97F4A7C15), return_inverse=True, return_counts=True)
-        others.append(np.where(g == 0, 0, counts[np.searchsorted(keys, g)] - own[place]).astype(float))
+        distinct, which = np.unique(g, return_inverse=True)  # looking keys up in their order is many times faster
+        others.append(np.where(g == 0, 0, counts[np.searchsorted(keys, distinct)][which] - own[place]).astype(float))
     score = (others[0] + 0.5) / n_words * BACKOFF ** (len(grams) - 1)
     for n in range(2, len(grams) + 1):
         before = np.concatenate(([0.0], others[n - 2][:-1]))  # the n - 1 words that end one word earlier
