@@ -28,6 +28,8 @@ from shopflow.llm.segments import Encoder, Ragged, Remembered, encoder, segments
 from shopflow.llm.sentencepiece import Model, spelt
 
 LANE = 32
+ENCODED_STRETCHES = 1 << 12  # that are Python strings at once
+ALIGNED_STRETCHES = 1 << 15  # whose tokens are held at once, but for longer texts
 SUMMED_TEXTS = 512  # whose links are looked up at once
 
 
@@ -59,11 +61,13 @@ class _Pieces:
         self.distinct = Remembered(self._distinct)
 
     def _distinct(self, stretches: pa.Array) -> Ragged:
-        # the model itself puts a space in front
-        lists = self.processor.encode([s[1:].decode() for s in stretches.to_pylist()], num_threads=1)
-        sizes = np.fromiter((len(x) or 1 for x in lists), np.int64, len(lists))
-        values = np.fromiter((i for x in lists for i in x or (self.space,)), np.int32, int(sizes.sum()))
-        return Ragged(values, np.concatenate(([0], np.cumsum(sizes))))
+        sizes, values = [np.zeros(1, np.int64)], []
+        for at in range(0, len(stretches), ENCODED_STRETCHES):
+            # the model itself puts a space in front
+            lists = self.processor.encode([s[1:].decode() for s in stretches.slice(at, ENCODED_STRETCHES).to_pylist()], num_threads=1)
+            sizes.append(np.fromiter((len(x) or 1 for x in lists), np.int64, len(lists)))
+            values.append(np.fromiter((i for x in lists for i in x or (self.space,)), np.int32, int(sizes[-1].sum())))
+        return Ragged(np.concatenate([*values, np.empty(0, np.int32)]), np.cumsum(np.concatenate(sizes)))
 
 
 @cache
@@ -135,22 +139,24 @@ def align(docs: DataFrame, a_path: str, b_path: str, text: str = "text", keep: t
         size_a, size_b = (pc.binary_length(s).to_numpy() for s in (spell_a, spell_b))
         texts = pa.array([f"{i}{mark}" for i in range(max(len(spell_a), len(spell_b))) for mark in (",", "|", ";", "")])
         for part in parts:
-            for chunk in segments(part.column(len(keep)), prefix=" "):
-                ids_a, ids_b = first_encoder.distinct(chunk.distinct), second_encoder.distinct(chunk.distinct)
-                bad = np.cumsum(np.append(0, ~(_equal(ids_a, spell_a, chunk.distinct) & _equal(ids_b, spell_b, chunk.distinct))[chunk.places]))
-                sizes = np.diff(chunk.bounds)
-                good = bad[chunk.bounds[1:]] == bad[chunk.bounds[:-1]]
-                places, bounds = chunk.places[np.repeat(good, sizes)], np.concatenate(([0], np.cumsum(sizes * good)))
-                a, b = ids_a.take(places), ids_b.take(places)
-                lanes = np.concatenate([np.arange(x, y, LANE) for x, y in zip(bounds[:-1], bounds[1:])] or [bounds[:0]])
-                cuts_a, cuts_b = merge(np.cumsum(size_a[a.values]), np.cumsum(size_b[b.values]), a.bounds[lanes], b.bounds[lanes], np.append(a.bounds[lanes[1:]], a.bounds[-1])[: len(lanes)])
-                bounds_a, bounds_b = a.bounds[bounds], b.bounds[bounds]
-                links = (a.values[cuts_a].astype(np.int64) << 32) + b.values[cuts_b]
-                yield pa.RecordBatch.from_arrays(
-                    [*[c.slice(chunk.first, chunk.last - chunk.first) for c in part.columns[: len(keep)]], pa.array(np.diff(bounds_a)), pa.array(np.diff(bounds_b)),
-                     _joined(a.values, b.values, cuts_a, cuts_b, bounds_a, bounds_b, texts), pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts_a, bounds_a).astype(np.int32)), pa.array(links))],
-                    names=[*names, "n_a", "n_b", "groups", "links"],
-                )
+            for whole in segments(part.column(len(keep)), prefix=" "):
+                ids_a, ids_b = first_encoder.distinct(whole.distinct), second_encoder.distinct(whole.distinct)
+                wrong = ~(_equal(ids_a, spell_a, whole.distinct) & _equal(ids_b, spell_b, whole.distinct))
+                for chunk in whole.parts(ALIGNED_STRETCHES):
+                    bad = np.cumsum(np.append(0, wrong[chunk.places]))
+                    sizes = np.diff(chunk.bounds)
+                    good = bad[chunk.bounds[1:]] == bad[chunk.bounds[:-1]]
+                    places, bounds = chunk.places[np.repeat(good, sizes)], np.concatenate(([0], np.cumsum(sizes * good)))
+                    a, b = ids_a.take(places), ids_b.take(places)
+                    lanes = np.concatenate([np.arange(x, y, LANE) for x, y in zip(bounds[:-1], bounds[1:])] or [bounds[:0]])
+                    cuts_a, cuts_b = merge(np.cumsum(size_a[a.values]), np.cumsum(size_b[b.values]), a.bounds[lanes], b.bounds[lanes], np.append(a.bounds[lanes[1:]], a.bounds[-1])[: len(lanes)])
+                    bounds_a, bounds_b = a.bounds[bounds], b.bounds[bounds]
+                    links = (a.values[cuts_a].astype(np.int64) << 32) + b.values[cuts_b]
+                    yield pa.RecordBatch.from_arrays(
+                        [*[c.slice(chunk.first, chunk.last - chunk.first) for c in part.columns[: len(keep)]], pa.array(np.diff(bounds_a)), pa.array(np.diff(bounds_b)),
+                         _joined(a.values, b.values, cuts_a, cuts_b, bounds_a, bounds_b, texts), pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts_a, bounds_a).astype(np.int32)), pa.array(links))],
+                        names=[*names, "n_a", "n_b", "groups", "links"],
+                    )
 
     return rows.mapInArrow(run, schema).select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_a", "n_b", "groups", "links")
 

@@ -58,6 +58,14 @@ class Segments:
     places: np.ndarray
     bounds: np.ndarray
 
+    def parts(self, stretches: int) -> Iterator[Segments]:
+        """The same texts, in parts of about so many stretches; a longer text makes a part of its own."""
+        a = 0
+        while a < len(self.bounds) - 1:
+            b = max(a + 1, int(np.searchsorted(self.bounds, self.bounds[a] + stretches, "right")) - 1)
+            yield Segments(self.first + a, self.first + b, self.distinct, self.places[self.bounds[a]: self.bounds[b]], self.bounds[a: b + 1] - self.bounds[a])
+            a = b
+
 
 def segments(column: pa.Array, marks: bool = False, prefix: str = "") -> Iterator[Segments]:
     """The stretches of all texts of a string column, chunk by chunk; null counts as empty.

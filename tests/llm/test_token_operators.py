@@ -43,6 +43,14 @@ def test_stretches_give_the_ids_of_whole_texts(texts, name, plain):
             assert ids.values[ids.bounds[i - first]: ids.bounds[i - first + 1]].tolist() == tokenizer.encode(texts[i] or "", add_special_tokens=False).ids
 
 
+def test_parts_of_a_chunk_hold_few_stretches(texts):
+    chunk = next(segments.segments(pa.array(texts)))
+    parts, stretches = list(chunk.parts(50)), chunk.distinct.to_pylist()
+    assert len(parts) > 5 and all(len(p.places) <= 50 or p.last == p.first + 1 for p in parts)
+    found = [b"".join(stretches[k] for k in p.places[a:b]).decode() for p in parts for a, b in zip(p.bounds[:-1], p.bounds[1:])]
+    assert found == [t or "" for t in texts] and [p.first for p in parts] == [0, *[p.last for p in parts[:-1]]]
+
+
 @pytest.mark.parametrize("top", [1, 2, 900, 49_000, 2**40, 2**64])
 @pytest.mark.parametrize("n", [0, 1, 1024, 5000])
 def test_packed_values_come_back(top, n):
