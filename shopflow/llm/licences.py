@@ -41,10 +41,15 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), _UPPER, _LOWER), F.lit(WORD), F.lit(0))
 
 
+def document_counts(docs: DataFrame, vocabulary: list[str], text: str = "text") -> DataFrame:
+    """``word`` and ``count``: how many texts hold each word of the vocabulary.  Words that no text holds have no row."""
+    held = docs.select(computed_once(F.array_distinct(F.filter(_words(text), lambda w: w.isin(vocabulary)))).alias("held"))
+    return held.select(F.explode("held").alias("word")).groupBy("word").count()
+
+
 def rarity(docs: DataFrame, vocabulary: list[str], text: str = "text") -> dict[str, float]:
     """Inverse document frequency of the template words over all of ``docs``, above 0 even for words that all texts hold."""
-    held = docs.select(F.array_distinct(F.filter(_words(text), lambda w: w.isin(vocabulary))).alias("held"))
-    counts = {w: n for w, n in held.select(F.explode("held").alias("word")).groupBy("word").count().collect()}  # a row per template word
+    counts = {w: n for w, n in document_counts(docs, vocabulary, text).collect()}  # a row per template word
     total = docs.count()
     return {w: 1 + math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
