@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 CHUNK_BYTES = 2 << 20
 TOGETHER = 256  # stretches encoded as one string
-KEPT_STRETCHES, KEPT_BYTES = 1 << 18, 16 << 20  # what a worker remembers at most
+KEPT_STRETCHES, KEPT_BYTES = 1 << 18, 16 << 20  # what a worker remembers at most, unless told otherwise
 
 
 @dataclass
@@ -114,18 +114,35 @@ def text_ids(chunk: Segments, ids: Ragged) -> Ragged:
 
 
 class Remembered:
-    """Ids of stretches by ``encode``, which is asked for those only that weren't met lately."""
+    """Ids of stretches by ``encode``, which is asked for those only that aren't remembered.
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged]):
-        self.encode = encode
-        self._forget()
+    When the memory is full, stretches that no other chunk has held since the
+    last time are forgotten: most stretches are rare, most text is made of few.
+    """
 
-    def _forget(self) -> None:
-        self.known, self.ids = pa.array([], pa.large_binary()), Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+    def __init__(self, encode: Callable[[pa.Array], Ragged], kept: int | None = None):
+        self.encode, self.kept = encode, kept or KEPT_STRETCHES
+        self._keep(None)
+
+    def _keep(self, which: np.ndarray | None) -> None:
+        """Forget all stretches but ``which``."""
+        if which is None:
+            self.known, self.ids = pa.array([], pa.large_binary()), Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+        else:
+            self.known, self.ids = self.known.take(pa.array(which)), self.ids.take(which)
+        self.met = np.ones(len(self.known), np.int32)  # in how many chunks
+
+    def _make_room(self) -> None:
+        often = np.flatnonzero(self.met > 1)
+        if len(often) > self.kept // 2:
+            often = often[self.met[often] > np.median(self.met[often])]
+        self._keep(often)
+        if self.known.nbytes > KEPT_BYTES // 2:
+            self._keep(None)
 
     def __call__(self, stretches: pa.Array) -> Ragged:
-        if len(self.known) > KEPT_STRETCHES or self.known.nbytes > KEPT_BYTES:
-            self._forget()
+        if len(self.known) > self.kept or self.known.nbytes > KEPT_BYTES:
+            self._make_room()
         places = pc.index_in(stretches, value_set=self.known)
         missing = places.is_null()
         new = stretches.filter(missing)
@@ -135,6 +152,8 @@ class Remembered:
         which = places.fill_null(0).to_numpy().astype(np.int64)
         which[missing.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(new))
         self.known = pa.concat_arrays([self.known, new])
+        self.met = np.append(self.met, np.zeros(len(new), np.int32))
+        self.met[which] += 1
         return self.ids.take(which)
 
 
@@ -148,7 +167,7 @@ class Encoder:
     whole, in small batches.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, kept: int | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer, self.plain = Tokenizer.from_file(path), plain
         self.tokenizer.no_truncation()
@@ -156,7 +175,7 @@ class Encoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
         self.separator = next(iter(special), None)
         self.special = "|".join(map(re.escape, special if plain else special[:1]))
-        self.distinct = Remembered(self._distinct)
+        self.distinct = Remembered(self._distinct, kept)
         self.cuts = self.separator is not None and len(special) == len(self.tokenizer.get_added_tokens_decoder()) and _splits_words(json.loads(self.tokenizer.to_str()))
 
     def __call__(self, column: pa.Array) -> Iterator[tuple[int, int, Ragged]]:
@@ -199,9 +218,9 @@ class Encoder:
 
 
 @cache
-def encoder(path: str, plain: bool = False) -> Encoder:
-    """The encoder of a file; a worker process keeps it, and what it remembers, for its later tasks."""
-    return Encoder(path, plain)
+def encoder(path: str, plain: bool = False, kept: int | None = None) -> Encoder:
+    """The encoder of a file; a worker process keeps it, and the ``kept`` stretches it remembers, for its later tasks."""
+    return Encoder(path, plain, kept)
 
 
 def _ragged(lists: list[np.ndarray]) -> Ragged:

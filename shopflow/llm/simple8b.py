@@ -21,6 +21,19 @@ BITS = np.array([4, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _TOP, _LOW = np.uint64(60), np.uint64((1 << 60) - 1)
 
 
+def _all_small(values: np.ndarray, bits: int, count: int) -> np.ndarray:
+    """Whether each value and those behind it, ``count`` in all or up to the end of the frame, have at most ``bits`` bits."""
+    small = np.ones(-(-len(values) // FRAME) * FRAME, bool)
+    np.less(values, np.uint64(1 << int(bits)), out=small[: len(values)])
+    small, held = small.reshape(-1, FRAME), 1
+    while held < count:
+        step = min(held, count - held)
+        small, before = small.copy(), small
+        small[:, :-step] &= before[:, step:]
+        held += step
+    return small.reshape(-1)[: len(values)]
+
+
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of unsigned 64-bit ``values``, and the number of words before each frame, with the total at the end."""
     values = values.astype(np.uint64)
@@ -30,8 +43,7 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # for each value, the selector of the fullest word that can begin with it
     chosen = np.full(n, 15, np.int8)
     for selector in range(14, 0, -1):
-        large = np.where(values >> np.uint64(BITS[selector]) != 0, place, n)
-        fits = np.minimum.accumulate(large[::-1])[::-1] >= np.minimum(place + COUNTS[selector], ends)
+        fits = _all_small(values, BITS[selector], COUNTS[selector])
         if not fits.any():
             break
         chosen[fits] = selector

@@ -22,6 +22,7 @@ from shopflow.llm import simple8b
 from shopflow.llm.segments import encoder
 
 BLOCK_IDS = 1 << 18
+KEPT_STRETCHES = 1 << 19  # whose ids a worker remembers; it holds little else
 
 
 def _with_ends(values: np.ndarray, bounds: np.ndarray, end: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +50,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int | N
     key = ordered.schema["doc_id"].dataType.simpleString()
 
     def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before, part_id = encoder(SparkFiles.get(name)), 0, TaskContext.get().partitionId()
+        encode, before, part_id = encoder(SparkFiles.get(name), kept=KEPT_STRETCHES), 0, TaskContext.get().partitionId()
         for part in parts:
             for first, last, ids in encode(part.column(1)):
                 values, bounds = _with_ends(ids.values, ids.bounds, end_id)

@@ -43,6 +43,24 @@ def test_stretches_give_the_ids_of_whole_texts(texts, name, plain):
             assert ids.values[ids.bounds[i - first]: ids.bounds[i - first + 1]].tolist() == tokenizer.encode(texts[i] or "", add_special_tokens=False).ids
 
 
+def test_frequent_stretches_stay_remembered(monkeypatch):
+    monkeypatch.setattr(segments, "KEPT_STRETCHES", 100)
+    asked = []
+
+    def encode(stretches):
+        found = [int(s) for s in stretches.to_pylist()]
+        asked.extend(found)
+        return segments.Ragged(np.repeat(np.array(found, np.int32), 2), np.arange(len(found) + 1) * 2)
+
+    remembered = segments.Remembered(encode)
+    for turn in range(50):
+        numbers = [*range(20), *range(100 + turn * 30, 130 + turn * 30)]  # 20 come every time, 30 only once
+        ids = remembered(pa.array([b"%d" % n for n in numbers], pa.large_binary()))
+        assert ids.values.tolist() == [n for n in numbers for _ in range(2)] and ids.bounds.tolist() == list(range(0, 101, 2))
+        assert len(remembered.known) <= 150
+    assert len(asked) == len(set(asked))
+
+
 def test_parts_of_a_chunk_hold_few_stretches(texts):
     chunk = next(segments.segments(pa.array(texts)))
     parts, stretches = list(chunk.parts(50)), chunk.distinct.to_pylist()
