@@ -30,7 +30,6 @@ from shopflow.llm.sentencepiece import Model, spelt
 LANE = 32
 ENCODED_STRETCHES = 1 << 12  # that are Python strings at once
 ALIGNED_STRETCHES = 1 << 15  # whose tokens are held at once, but for longer texts
-SUMMED_TEXTS = 512  # whose links are looked up at once
 
 
 def byte_spellings(encoder: Encoder) -> pa.Array:
@@ -168,7 +167,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     more different links than the two vocabularies have such pairs: some
     hundred thousand, whatever the number of texts.
     """
-    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("count"))
+    # no link is null, but saying so keeps both uses of the counts alike, and Spark counts once
+    counts = aligned.select(F.explode("links").alias("link")).where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("count"))
     b = F.col("link").bitwiseAND(F.lit((1 << 32) - 1))
     most = counts.groupBy(b.alias("b")).agg(F.max("count").alias("most"))
     return counts.withColumn("b", b).join(most, "b").select("link", "count", (F.col("count") == F.col("most")).alias("best"))
@@ -178,21 +178,11 @@ def link_sums(aligned: DataFrame, counts: DataFrame, keep: tuple[str, ...]) -> D
     """``keep`` of every text with ``n_best``, its links that are best, and ``count_sum``, the sum of all its links' counts.
 
     ``counts`` is the result of ``link_counts``, whose size is bounded; every
-    worker gets all of it.
+    worker gets all of it.  All links of a text are summed where they are read,
+    so only one row for each text is shuffled.
     """
-    table = counts.toArrow().combine_chunks().sort_by("link")
-    shared = aligned.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("link", "count", "best")))
     names = [f"keep_{i}" for i in range(len(keep))]
-    rows = aligned.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], "links")
-
-    def run(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, count, best = shared.value
-        for part in (p.slice(at, SUMMED_TEXTS) for p in parts for at in range(0, len(p), SUMMED_TEXTS)):
-            held = part.column(len(keep))
-            found = np.searchsorted(links, held.flatten().to_numpy())
-            ends = np.concatenate(([0], np.cumsum(pc.list_value_length(held).to_numpy())))
-            sums = [np.concatenate(([0], np.cumsum(v[found], dtype=np.int64))) for v in (best, count)]
-            yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *[pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums]], names=[*names, "n_best", "count_sum"])
-
-    schema = rows.drop("links").withColumns({"n_best": F.lit(0).cast("bigint"), "count_sum": F.lit(0).cast("bigint")}).schema
-    return rows.mapInArrow(run, schema).select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_best", "count_sum")
+    rows = aligned.select(F.monotonically_increasing_id().alias("row"), *[F.col(c).alias(n) for c, n in zip(keep, names)], "links")
+    found = rows.select("row", *names, F.explode_outer("links").alias("link")).join(F.broadcast(counts), "link", "left")
+    sums = found.groupBy("row", *names).agg(F.count_if("best").alias("n_best"), F.coalesce(F.sum("count"), F.lit(0)).alias("count_sum"))
+    return sums.select(*[F.col(n).alias(c) for c, n in zip(keep, names)], "n_best", "count_sum")

@@ -125,6 +125,17 @@ def test_alignment_equals_a_search_of_common_ends(docs, texts):
         assert (row.n_best, row.count_sum) == (sum(counts[k] == most[k % 2**32] for k in links), sum(counts[k] for k in links))
 
 
+def test_links_are_summed_outside_of_python_workers(spark, capsys):
+    """Their memory comes on top of the executor's, and grows with the links of all texts in a batch."""
+    rows = [(1, [5, 6, 5]), (1, [5, 6, 5]), (None, [6]), (None, []), (2, [2**32 + 5])]
+    aligned = spark.createDataFrame(rows, "row int, links array<bigint>")
+    sums = alignment.link_sums(aligned, alignment.link_counts(aligned), ("row",))
+    assert Counter(map(tuple, sums.collect())) == Counter([(1, 3, 11), (1, 3, 11), (None, 1, 3), (None, 0, 0), (2, 0, 1)])
+    sums.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def runs_by_search(words, least_words, least_periods):
     found = []
     for period in range(1, len(words) // least_periods + 1):
